@@ -15,46 +15,62 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-DECODED_TYPE = (
-    "struct<reason:string, entries:array<struct<"
-    "table_name:string, conditions:array<string>, well_formed:boolean>>>"
-)
+# reason (null when the body is a JSON array) and the typed entries.
+DECODED_TYPE = T.StructType([
+    T.StructField("reason", T.StringType()),
+    T.StructField("entries", T.ArrayType(T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("conditions", T.ArrayType(T.StringType())),
+        T.StructField("well_formed", T.BooleanType()),
+    ]))),
+])
 
 COPY_SUFFIX = "_copy"
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"non-standard JSON constant {name}")
-
-
-def _decode_one(body) -> dict:
-    if body is None or body == "" or body.isspace():
-        return {"reason": "EMPTY", "entries": None}
-    try:
-        value = json.loads(body, parse_constant=_reject_constant)
-    except ValueError:
-        return {"reason": "NOT_JSON", "entries": None}
-    if not isinstance(value, list):
-        return {"reason": "NOT_ARRAY", "entries": None}
-    entries = []
-    for entry in value:
-        name = entry.get("table_name") if isinstance(entry, dict) else None
-        name = name if isinstance(name, str) else None
-        conds = entry.get("as_of_date_conditions") if isinstance(entry, dict) else None
-        conds = conds if isinstance(conds, list) and all(isinstance(c, str) for c in conds) else None
-        well_formed = bool(name) and name.endswith(COPY_SUFFIX) and bool(conds)
-        entries.append({"table_name": name, "conditions": conds, "well_formed": well_formed})
-    return {"reason": None, "entries": entries}
-
-
-@pandas_udf(DECODED_TYPE)
-def decode_manifest(body: pd.Series) -> pd.DataFrame:
-    """Decode manifest bodies: reason (null when valid) and typed entries."""
-    decoded = [_decode_one(b) for b in body]
-    return pd.DataFrame({"reason": [d["reason"] for d in decoded],
-                         "entries": [d["entries"] for d in decoded]})
+def _make_decoder():
+    """Build the decoding UDF.
+
+    The helpers are defined inside this factory so they travel to the Python
+    workers by value: executors need no copy of this package installed.
+    """
+    suffix = COPY_SUFFIX
+
+    def reject_constant(name: str):
+        raise ValueError(f"non-standard JSON constant {name}")
+
+    def decode_one(body) -> dict:
+        if body is None or body == "" or body.isspace():
+            return {"reason": "EMPTY", "entries": None}
+        try:
+            value = json.loads(body, parse_constant=reject_constant)
+        except ValueError:
+            return {"reason": "NOT_JSON", "entries": None}
+        if not isinstance(value, list):
+            return {"reason": "NOT_ARRAY", "entries": None}
+        entries = []
+        for entry in value:
+            name = entry.get("table_name") if isinstance(entry, dict) else None
+            name = name if isinstance(name, str) else None
+            conds = entry.get("as_of_date_conditions") if isinstance(entry, dict) else None
+            conds = conds if isinstance(conds, list) and all(isinstance(c, str) for c in conds) else None
+            well_formed = bool(name) and name.endswith(suffix) and bool(conds)
+            entries.append({"table_name": name, "conditions": conds, "well_formed": well_formed})
+        return {"reason": None, "entries": entries}
+
+    def decode(body: pd.Series) -> pd.DataFrame:
+        decoded = [decode_one(b) for b in body]
+        return pd.DataFrame({"reason": [d["reason"] for d in decoded],
+                             "entries": [d["entries"] for d in decoded]})
+
+    return pandas_udf(decode, DECODED_TYPE), decode_one
+
+
+# Decode manifest bodies: reason (null when valid) and typed entries.
+decode_manifest, decode_body = _make_decoder()
 
 
 def origin_name(table_name: Column) -> Column:

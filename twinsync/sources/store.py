@@ -183,6 +183,27 @@ class KeyspaceStore:
         props = {"primary_key": ",".join(ref.key)}
         return ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
 
+    def work_table(self, name: str, schema: str, keys: Sequence[str],
+                   partition_by: Sequence[str] = ()) -> TableRef:
+        """An unregistered keyed Spark table for job results and progress.
+
+        Created empty on first use (``schema`` is Spark DDL); later calls
+        return the existing table.
+        """
+        keyspace = "_work"
+        ref = TableRef(keyspace=keyspace, table=name,
+                       ident=f"{_quote(self.database(keyspace))}.{_quote(name.lower())}",
+                       key=tuple(keys), partition_key=tuple(keys), clustering_key=(),
+                       columns=())
+        if not self.has_storage(ref):
+            self.ensure_database(keyspace)
+            parts = (f"PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)}) "
+                     if partition_by else "")
+            self.spark.sql(
+                f"CREATE TABLE {ref.ident} ({schema}) USING parquet {parts}"
+                f"LOCATION '{self.new_location(ref)}' TBLPROPERTIES ({self.table_properties(ref)})")
+        return ref
+
     def create_storage(self, ref: TableRef, like: TableRef | None = None,
                        partition_by: Sequence[str] = ()) -> None:
         """Create the empty Spark table of a registered table.
