@@ -164,7 +164,12 @@ class KeyspaceStore:
         """Every row of a registered table, with its stored schema."""
         ref = table if isinstance(table, TableRef) else self.require(table)
         if self.has_storage(ref):
-            return self.spark.table(ref.ident)
+            df = self.spark.table(ref.ident)
+            registered = [n for n, _ in ref.columns if n in df.columns]
+            if registered and registered != df.columns[: len(registered)]:
+                rest = [c for c in df.columns if c not in registered]
+                df = df.select(*registered, *rest)
+            return df
         return self.spark.createDataFrame([], self.registered_schema(ref))
 
     def partition_columns(self, ref: TableRef) -> list[str]:
