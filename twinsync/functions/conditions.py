@@ -74,28 +74,30 @@ def check_conditions(spark: SparkSession, conditions: Iterable[str | None],
         except Exception as exc:
             checks[text] = ConditionCheck(text, None, f"does not parse: {_first_line(exc)}")
 
-    def analyze(items: list[tuple[str, Column]]) -> DataFrame:
-        cols = [p.alias(f"p{i}") for i, (_, p) in enumerate(items)]
-        cols += [literals_are_dates(F.lit(t)).alias(f"l{i}") for i, (t, _) in enumerate(items)]
-        return probe.select(*cols)
-
-    items = list(parsed.items())
-    try:
-        analyzed = [(items, analyze(items))] if items else []
-    except Exception:
-        analyzed = []
-        for item in items:
-            try:
-                analyzed.append(([item], analyze([item])))
-            except Exception as exc:
-                checks[item[0]] = ConditionCheck(item[0], None, f"does not evaluate: {_first_line(exc)}")
+    def analyze(items: list[tuple[str, Column]]) -> list[tuple[list, DataFrame]]:
+        """Analyze a batch; on failure split it in halves to isolate bad ones."""
+        try:
+            return [(items, probe.select(*[p.alias(f"p{i}") for i, (_, p) in enumerate(items)]))]
+        except Exception as exc:
+            if len(items) == 1:
+                text = items[0][0]
+                checks[text] = ConditionCheck(text, None, f"does not evaluate: {_first_line(exc)}")
+                return []
+            mid = len(items) // 2
+            return analyze(items[:mid]) + analyze(items[mid:])
+
+    analyzed = analyze(list(parsed.items())) if parsed else []
+    dated = {}
+    if parsed:
+        texts_df = spark.createDataFrame([(t,) for t in parsed], "text string")
+        dated = {r[0]: r[1] for r in
+                 texts_df.select("text", literals_are_dates(F.col("text"))).collect()}
     for group, frame in analyzed:
         fields = frame.schema.fields
-        row = frame.select(*[f"l{i}" for i in range(len(group))]).collect()[0]
         for i, (text, pred) in enumerate(group):
             if not isinstance(fields[i].dataType, BooleanType):
                 checks[text] = ConditionCheck(text, None, "not a boolean predicate")
-            elif not row[i]:
+            elif not dated.get(text):
                 checks[text] = ConditionCheck(text, None, "a quoted literal is not a date")
             else:
                 checks[text] = ConditionCheck(text, pred, None)

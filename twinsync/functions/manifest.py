@@ -89,38 +89,31 @@ def plan_jobs(manifests: DataFrame, id_col: str = "manifest_id",
 
     Columns: manifest_id, entry_no, condition_no, origin, target, condition,
     status ('PLANNED', 'SKIPPED' or 'INVALID'). Positions are 0-based in file
-    order; repeated conditions are kept.
+    order; repeated conditions are kept. Each body is decoded once; entries
+    and conditions are expanded with higher-order functions and one explode.
     """
     decoded = manifests.select(F.col(id_col).alias("manifest_id"),
                                F.col(keyspace_col).alias("_ks"),
                                decode_manifest(F.col(body_col)).alias("_d"))
-    invalid = decoded.where(F.col("_d.reason").isNotNull()).select(
-        "manifest_id",
-        F.lit(None).cast("int").alias("entry_no"),
-        F.lit(None).cast("int").alias("condition_no"),
-        F.lit(None).cast("string").alias("origin"),
-        F.lit(None).cast("string").alias("target"),
-        F.lit(None).cast("string").alias("condition"),
-        F.lit("INVALID").alias("status"),
-    )
-    entries = (decoded.where(F.col("_d.reason").isNull())
-               .select("manifest_id", "_ks", F.posexplode("_d.entries").alias("entry_no", "_e")))
-    entries = (entries
-               .withColumn("_origin_name", origin_name(F.col("_e.table_name")))
-               .withColumn("target", F.when(F.col("_origin_name").isNotNull(),
-                                            qualified(F.col("_ks"), F.col("_e.table_name"))))
-               .withColumn("origin", qualified(F.col("_ks"), F.col("_origin_name"))))
-    skipped = entries.where(~F.col("_e.well_formed")).select(
-        "manifest_id", F.col("entry_no").cast("int").alias("entry_no"),
-        F.lit(None).cast("int").alias("condition_no"), "origin", "target",
-        F.lit(None).cast("string").alias("condition"), F.lit("SKIPPED").alias("status"))
-    planned = (entries.where(F.col("_e.well_formed"))
-               .select("manifest_id", F.col("entry_no").cast("int").alias("entry_no"),
-                       "origin", "target",
-                       F.posexplode("_e.conditions").alias("condition_no", "condition"))
-               .select("manifest_id", "entry_no", F.col("condition_no").cast("int"),
-                       "origin", "target", "condition", F.lit("PLANNED").alias("status")))
-    return invalid.unionByName(skipped).unionByName(planned)
+    null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+
+    def job(entry_no, condition_no, origin, target, condition, status):
+        return F.struct(entry_no.alias("entry_no"), condition_no.alias("condition_no"),
+                        origin.alias("origin"), target.alias("target"),
+                        condition.alias("condition"), F.lit(status).alias("status"))
+
+    def entry_rows(e, i):
+        base = origin_name(e["table_name"])
+        target = F.when(base.isNotNull(), qualified(F.col("_ks"), e["table_name"]))
+        origin = qualified(F.col("_ks"), base)
+        planned = F.transform(e["conditions"], lambda c, j: job(i, j, origin, target, c, "PLANNED"))
+        skipped = F.array(job(i, null_int, origin, target, null_str, "SKIPPED"))
+        return F.when(e["well_formed"], planned).otherwise(skipped)
+
+    rows = F.when(F.col("_d.reason").isNull(),
+                  F.flatten(F.transform(F.col("_d.entries"), entry_rows))) \
+        .otherwise(F.array(job(null_int, null_int, null_str, null_str, null_str, "INVALID")))
+    return decoded.select("manifest_id", F.explode(rows).alias("_j")).select("manifest_id", "_j.*")
 
 
 def quarantine(manifests: DataFrame, id_col: str = "manifest_id",
