@@ -131,3 +131,68 @@ def rows_matched(histogram: DataFrame, predicates: dict[str, Column]) -> dict[st
             for i, n in enumerate(names)]
     row = histogram.agg(*aggs).collect()[0]
     return {n: int(row[f"m{i}"]) for i, n in enumerate(names)}
+
+
+# Above this many distinct dates, slices are evaluated on the cluster instead.
+MAX_LOCAL_DATES = 100_000
+
+
+@dataclass
+class DateSlices:
+    """Conditions evaluated once over the distinct dates of one table.
+
+    ``counts`` maps each condition text to the table rows in its slice;
+    ``dates`` maps it to the dates of the slice (None when the table had too
+    many distinct dates to evaluate on the driver).
+    """
+
+    date_col: str
+    predicates: dict
+    counts: dict
+    dates: dict | None
+
+    def slice_filter(self, texts: Iterable[str]) -> Column:
+        """Predicate selecting the rows of any of the given conditions' slices.
+
+        With evaluated dates this is an IN-list of dates, which Parquet scans
+        push down and date-partitioned tables prune on.
+        """
+        texts = list(dict.fromkeys(texts))
+        if self.dates is None:
+            return any_of(self.predicates[t] for t in texts)
+        hit = sorted({d for t in texts for d in self.dates[t]})
+        if not hit:
+            return F.lit(False)
+        return F.col(self.date_col).isin(hit)
+
+
+def evaluate_slices(spark: SparkSession, df: DataFrame, predicates: dict[str, Column],
+                    date_col: str = "as_of_date",
+                    max_dates: int = MAX_LOCAL_DATES) -> DateSlices:
+    """Row counts and dates of each condition's slice of ``df``.
+
+    One column-pruned aggregate gives rows per distinct date; its result is
+    bounded by the calendar, not by the table. The predicates are then
+    evaluated together over that small local relation, so hundreds of
+    conditions cost one scan and one planning pass.
+    """
+    if not predicates:
+        return DateSlices(date_col, {}, {}, {})
+    hist = date_histogram(df, date_col).limit(max_dates + 1).collect()
+    if len(hist) > max_dates:
+        counts = rows_matched(date_histogram(df, date_col), predicates)
+        return DateSlices(date_col, dict(predicates), counts, None)
+    names = list(predicates)
+    counts = {n: 0 for n in names}
+    dates: dict[str, list] = {n: [] for n in names}
+    if hist:
+        schema = date_histogram(df, date_col).schema
+        local = spark.createDataFrame([tuple(r) for r in hist], schema)
+        flags = local.select(date_col, "_rows",
+                             *[predicates[n].alias(f"c{i}") for i, n in enumerate(names)]).collect()
+        for row in flags:
+            for i, n in enumerate(names):
+                if row[f"c{i}"]:
+                    counts[n] += row["_rows"]
+                    dates[n].append(row[date_col])
+    return DateSlices(date_col, dict(predicates), counts, dates)

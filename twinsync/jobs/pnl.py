@@ -18,7 +18,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsync.functions.conditions import check_conditions, date_histogram, rows_matched
+from twinsync.functions.conditions import check_conditions, evaluate_slices
 from twinsync.functions.manifest import plan_jobs, quarantine
 from twinsync.functions.runlog import parse_run_log
 from twinsync.operators.clone import catalog_view, clone_table, clone_with_slice
@@ -371,8 +371,8 @@ def verify_planned_slices(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("condition").distinct().collect()]
     checks = check_conditions(spark, texts, DATE_COL)
     valid = {t: c.predicate for t, c in checks.items() if c.valid}
-    left = rows_matched(date_histogram(origin, DATE_COL), valid)
-    right = rows_matched(date_histogram(copy, DATE_COL), valid)
+    left = evaluate_slices(spark, origin, valid, DATE_COL).counts
+    right = evaluate_slices(spark, copy, valid, DATE_COL).counts
     rows = [(t, left[t], right[t], left[t] == right[t], abs(left[t] - right[t])) for t in valid]
     return spark.createDataFrame(rows, "condition string, origin_count bigint, copy_count bigint, "
                                        "counts_equal boolean, abs_diff bigint")

@@ -50,8 +50,20 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
               .where((F.col("occurrences") > 1) | any_null))
 
 
-def assert_unique_keys(df: DataFrame, keys: Sequence[str], shown: int = 5) -> None:
-    """Raise KeyConflict naming up to ``shown`` offending keys."""
+def assert_unique_keys(df: DataFrame, keys: Sequence[str], shown: int = 5,
+                       known_unique: bool = False) -> None:
+    """Raise KeyConflict naming up to ``shown`` offending keys.
+
+    With ``known_unique`` (rows already grouped by key) only null key parts
+    are checked, which needs no shuffle.
+    """
+    if known_unique:
+        any_null = F.lit(False)
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
+        if df.where(any_null).limit(1).count():
+            raise KeyConflict(f"incoming rows hold a null key part ({', '.join(keys)})")
+        return
     bad = key_violations(df, keys).limit(shown).collect()
     if bad:
         listed = "; ".join(
@@ -100,7 +112,7 @@ def merged_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
 
 def upsert(store: KeyspaceStore, incoming: DataFrame, target: TableRef,
            keys: Sequence[str] | None = None, scope: Column | None = None,
-           check_keys: bool = True) -> None:
+           check_keys: bool = True, known_unique: bool = False) -> None:
     """Upsert ``incoming`` into the stored table ``target`` by key.
 
     ``keys`` defaults to the registered key. ``scope``, when given, must be a
@@ -114,7 +126,7 @@ def upsert(store: KeyspaceStore, incoming: DataFrame, target: TableRef,
     current = spark.table(target.ident)
     incoming = align(incoming, current)
     if check_keys:
-        assert_unique_keys(incoming, keys)
+        assert_unique_keys(incoming, keys, known_unique=known_unique)
     parts = store.partition_columns(target)
     if parts and set(parts) <= set(keys):
         _upsert_partitions(store, current, incoming, target, keys, parts, scope)
@@ -129,8 +141,11 @@ def upsert(store: KeyspaceStore, incoming: DataFrame, target: TableRef,
 
 
 def _stage(store: KeyspaceStore, merged: DataFrame, schema, parts: Sequence[str]) -> DataFrame:
+    # Rebalance on the partition columns: adaptive execution then splits a
+    # large date into several tasks and packs small dates together, so each
+    # partition gets a few right-sized files instead of one per shuffle task.
     location = store.staging_location("upsert")
-    merged.write.partitionBy(*parts).parquet(location)
+    merged.hint("rebalance", *parts).write.partitionBy(*parts).parquet(location)
     return store.spark.read.schema(schema).parquet(location)
 
 
@@ -141,7 +156,8 @@ def _upsert_partitions(store, current, incoming, target, keys, parts, scope) ->
     merged = merged_rows(base, incoming, keys)
     staged = _stage(store, merged, current.schema, parts)
     with _session_conf(store.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        staged.select(*current.columns).write.insertInto(target.ident, overwrite=True)
+        (staged.select(*current.columns).hint("rebalance", *parts)
+         .write.insertInto(target.ident, overwrite=True))
 
 
 def _rewrite_partitioned(store, current, incoming, target, keys, scope) -> None:

@@ -21,8 +21,7 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsync.functions.conditions import (
-    ConditionCheck, any_of, check_conditions, date_histogram, rows_matched)
+from twinsync.functions.conditions import ConditionCheck, check_conditions, evaluate_slices
 from twinsync.operators.upsert import upsert
 from twinsync.sources.store import KeyspaceStore, TableRef
 
@@ -127,16 +126,16 @@ def _copy_group(store: KeyspaceStore, origin: TableRef, target: TableRef,
     if not store.has_storage(origin):
         return {c: 0 for c in preds}
     source = store.read(origin)
-    matched = rows_matched(date_histogram(source, date_col), preds)
-    if sum(matched.values()) == 0:
-        return matched
+    slices = evaluate_slices(store.spark, source, preds, date_col)
+    if sum(slices.counts.values()) == 0:
+        return slices.counts
     if not store.has_storage(target):
         store.create_storage(target, like=origin)
     keys = list(target.key)
-    slice_pred = any_of(preds.values())
+    slice_pred = slices.slice_filter(preds)
     scope = slice_pred if date_col in keys else None
     upsert(store, source.where(slice_pred), target, keys=keys, scope=scope)
-    return matched
+    return slices.counts
 
 
 def report_frame(spark: SparkSession, jobs: Iterable[CopyJob],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsync.functions.conditions import any_of, check_conditions, date_histogram
+from twinsync.functions.conditions import check_conditions, date_histogram, evaluate_slices
 from twinsync.functions.manifest import plan_jobs
 from twinsync.functions.runlog import parse_lines, parse_run_log
 from twinsync.plans.copy import CopyJob, execute_jobs
@@ -113,7 +113,8 @@ def uncovered_dates(spark: SparkSession, log: DataFrame, origin: DataFrame, targ
                 .where((F.col("status") == "SUCCESS") & (F.lower("target") == target.lower()))
                 .select("condition").distinct().collect())
     checks = check_conditions(spark, [r[0] for r in covering], date_col)
-    covered = any_of(c.predicate for c in checks.values() if c.valid)
+    valid = {t: c.predicate for t, c in checks.items() if c.valid}
+    covered = evaluate_slices(spark, origin, valid, date_col).slice_filter(valid)
     return (date_histogram(origin, date_col)
             .where(~F.coalesce(covered, F.lit(False)))
             .select(date_col, F.col("_rows").alias("origin_rows")))
