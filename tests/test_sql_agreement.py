@@ -50,3 +50,16 @@ def test_job_matches_sql(spark, sf_small, case):
     want = as_multiset(duck_rows(sf_small, sql))
     assert len(got) == len(want)
     assert got == want
+
+
+READ_ONLY = ["all_rows", "active_rows", "active_count", "one_day", "since_day", "invoice_range",
+             "any_slice", "twin_ddl", "twin_schemas", "parsed_log", "run_summary",
+             "latest_status", "failures", "count_compare", "daily_counts", "book_day",
+             "status_counts", "missing", "extra", "changed", "diff_by_day", "key_problems"]
+
+
+@pytest.mark.parametrize("case", READ_ONLY)
+def test_job_matches_sql_on_odd_rows(spark, data_root, case):
+    odd = f"{data_root}/odd"
+    job, sql = CASES[case]
+    assert as_multiset(job(spark, odd).collect()) == as_multiset(duck_rows(odd, sql))
