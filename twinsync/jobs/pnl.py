@@ -238,8 +238,12 @@ def plan_manifest_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifests whose body is not a JSON array, with the reason."""
-    return quarantine(_manifests(spark, data_dir))
+    """Set aside manifests whose body is not a JSON array; the quarantine read back."""
+    store = open_store(spark, data_dir)
+    held = store.work_table("quarantined_manifests",
+                            "manifest_id bigint, reason string, body string", ["manifest_id"])
+    quarantine(_manifests(spark, data_dir)).write.insertInto(held.ident)
+    return spark.table(held.ident)
 
 
 def _one_manifest(spark, data_dir, manifest_id):
@@ -302,8 +306,19 @@ def _log(spark, data_dir):
 
 
 def parsed_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Structured outcomes of the backfill log, one per distinct line."""
-    return parse_run_log(_log(spark, data_dir))
+    """Structured outcomes of the backfill log, one per distinct line.
+
+    Lines that match no form are also written aside to a quarantine table
+    (run_id, line_no, line) in the store folder.
+    """
+    store = open_store(spark, data_dir)
+    log = _log(spark, data_dir)
+    held = store.work_table("unparsed_log_lines", "run_id bigint, line_no int, line string",
+                            ["run_id", "line_no"])
+    unparsed = parse_run_log(log).where(F.col("status") == "UNPARSED").select("run_id", "line_no")
+    (log.dropDuplicates(["run_id", "line_no"]).join(unparsed, ["run_id", "line_no"], "left_semi")
+     .select("run_id", "line_no", "line").write.insertInto(held.ident))
+    return parse_run_log(log)
 
 
 def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
