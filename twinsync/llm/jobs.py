@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsync.llm.mixing import mix_documents
+from twinsync.llm.near_copies import near_copy_groups
 from twinsync.llm.packing import pack_documents
 from twinsync.llm.sharding import shard_documents
 from twinsync.llm.token_files import read_token_files, write_token_files
@@ -44,3 +45,8 @@ def shard_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard of eight with equal row counts."""
     placed = shard_documents(table(spark, folder, "documents"), shards=8, slack=0.0)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: 80% of five-word shingles in common."""
+    return near_copy_groups(table(spark, folder, "documents"), percent=80)
