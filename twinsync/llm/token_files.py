@@ -33,35 +33,40 @@ BLOCK_SQL = "part int, block int, first_id long, n_ids long, doc_ids array<long>
 
 
 def encode_words(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words for documents laid end to end in `ids`, and each document's first word."""
-    n, ids = len(ids), ids.astype(np.uint64)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(lengths), np.int64)
-    ends = np.cumsum(lengths)
-    doc_end = np.repeat(ends, lengths)
-    here = np.arange(n)
-    selector, step = np.full(n, len(LAYOUTS) - 1, np.uint8), np.ones(n, np.int64)
-    for s in range(len(LAYOUTS) - 2, -1, -1):
-        count, width = LAYOUTS[s]
-        wide = np.where(ids >> np.uint64(width) != 0, here, n)
-        reach = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], doc_end) - here  # ids from here on that fit
-        fits = reach >= np.minimum(count, doc_end - here)
-        selector[fits], step[fits] = s, np.minimum(count, doc_end - here)[fits]
-    follow, starts, i = (here + step).tolist(), [], 0
-    while i < n:
-        starts.append(i)
-        i = follow[i]
-    at = np.array(starts)
-    words = np.zeros(len(at), np.uint64)
+    """Words for documents laid end to end in `ids`, and each document's first word.
+
+    A word takes the layout with the most ids among those wide enough for the
+    ids that follow.
+    """
+    gap = LAYOUTS[0][0]  # zeros after each document, so that its last word may be part full
+    ends = np.cumsum(lengths + gap) - gap
+    padded = np.zeros(int(ends[-1]) + gap if len(ends) else 0, np.uint64)
+    padded[np.arange(len(ids)) + np.repeat(np.arange(len(lengths)) * gap, lengths)] = ids
+    widths = np.array([w for _, w in LAYOUTS])
+    need = np.searchsorted(np.uint64(1) << widths.astype(np.uint64), padded, "right").astype(np.uint8)  # the first layout wide enough for each id
+    widest, best = {1: need}, np.full(len(need), len(LAYOUTS) - 1, np.uint8)
+    for s, (count, _) in reversed(list(enumerate(LAYOUTS[:-1]))):
+        half = max(c for c in widest if c < count)
+        rest = min((c for c in widest if half + c >= count), default=half)
+        window = widest[half].copy()  # the widest need among the next `count` ids
+        shift = count - rest
+        np.maximum(window[: len(window) - shift], widest[rest][shift:], out=window[: len(window) - shift])
+        widest[count] = window
+        best[window <= s] = s
+    step, starts, firsts = np.array([c for c, _ in LAYOUTS], np.uint8)[best].tobytes(), [], []
+    for start, end in zip((ends - lengths).tolist(), ends.tolist()):
+        firsts.append(len(starts))
+        while start < end:
+            starts.append(start)
+            start += step[start]
+    at = np.array(starts, np.int64)
+    selector = best[at]
+    words = selector.astype(np.uint64) << np.uint64(60)
     for s, (count, width) in enumerate(LAYOUTS):
-        mine = np.flatnonzero(selector[at] == s)
-        word = np.full(len(mine), s << 60, np.uint64)
-        for k in range(count):
-            place = at[mine] + k
-            inside = place < doc_end[at[mine]]
-            word |= np.where(inside, ids[np.minimum(place, n - 1)], np.uint64(0)) << np.uint64(k * width)
-        words[mine] = word
-    return words, np.searchsorted(at, ends - lengths)
+        mine = np.flatnonzero(selector == s)
+        for k in range(count if len(mine) else 0):
+            words[mine] |= padded[at[mine] + k] << np.uint64(k * width)
+    return words, np.array(firsts, np.int64)
 
 
 def decode_words(words: np.ndarray, lengths: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,11 @@ CACHED_WORDS = 1_000_000
 CACHED_CHARACTERS = 32_000_000
 #: Runs of white space that a tokenizer may take as one token across a word's start.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
+#: Words that every supported tokenizer splits into the letters and the mark.
+SIMPLE_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+#: How a vocabulary spells a word after a space: what stands for the space, and whether letters are lowered.
+SPELLINGS = (("\u0120", False), ("", True))
+PROBES = ("The", "wording,", "Ununderstandable.", "a", "XYZ,")
 
 
 class WordCachedEncoder:
@@ -35,10 +41,25 @@ class WordCachedEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {}
         self._characters = 0
+        self._spelling = next((x for x in SPELLINGS if all(self._simple(SIMPLE_WORD.fullmatch(w), *x) == self._whole(f" {w}") for w in PROBES)), None)
+
+    def _simple(self, word: re.Match, space: str, lower: bool) -> bytes:
+        """The ids of letters and a mark after a space, straight from the merge table."""
+        letters, mark = word.groups()
+        tokens = self._tokenizer.model.tokenize(space + (letters.lower() if lower else letters))
+        if mark:
+            tokens += self._tokenizer.model.tokenize(mark)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, each with the space before it."""
         self._characters += sum(map(len, words))
+        if self._spelling:
+            simple = {w: m for w in words if (m := SIMPLE_WORD.fullmatch(w))}
+            self._words.update({w: self._simple(m, *self._spelling) for w, m in simple.items()})
+            words = [w for w in words if w not in simple]
+        if not words:
+            return
         encoding = self._tokenizer.encode([f" {w}" for w in words], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         ends = np.searchsorted(np.array(encoding.word_ids), np.arange(len(words)), "right") * 4
