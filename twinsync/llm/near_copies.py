@@ -133,20 +133,22 @@ def chosen_prefix(size: int, held: np.ndarray, percent: int) -> tuple[int, int]:
     """How many prefix shingles a partner must share, and how many shared shingles the prefix has.
 
     `held` counts the sets of each shared shingle, in order. A longer prefix
-    costs the postings it adds, and saves comparisons of whole sets.
+    costs the postings it adds, and saves comparisons of whole sets; both are
+    estimated for partners of the set's own size.
     """
     needed = overlap(size, percent)
     matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
     length = np.minimum(matches + len(held) - needed, len(held))
-    postings = np.cumsum(held)[length - 1]
+    usual = np.clip(matches + len(held) - overlap(2 * size, percent / (100 + percent) * 100), 0, len(held)).astype(int)
+    postings = np.append(0, np.cumsum(held))[usual]
     cost = postings + postings / matches * (1 + size / 64)
     best = int(np.argmin(cost))
     return int(matches[best]), int(length[best])
 
 
 def candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
-    """Sets that share enough to have a partner: set_key, size, shingles (sorted), prefix, matches, typical."""
-    schema = pa.schema([("set_key", pa.int64()), ("size", pa.int32()), ("shingles", pa.binary()), ("prefix", pa.list_(pa.int64())), ("matches", pa.int32()), ("typical", pa.float64())])
+    """Sets that share enough to have a partner: set_key, size, shingles (sorted), prefix, matches, unshared, typical."""
+    schema = pa.schema([("set_key", pa.int64()), ("size", pa.int32()), ("shingles", pa.binary()), ("prefix", pa.list_(pa.int64())), ("matches", pa.int32()), ("unshared", pa.int32()), ("typical", pa.float64())])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,13 +157,13 @@ def candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
                 shingles, held = np.frombuffer(b"".join(parts), "<u8"), np.frombuffer(b"".join(helds), "<u4").astype(np.int64)
                 order = np.lexsort((shingles, held))
                 matches, length = chosen_prefix(size, held[order], percent)
-                rows.append((key, size, np.sort(shingles).tobytes(), shingles[order[:length]].astype(np.int64), matches, held.sum() / size))
+                rows.append((key, size, np.sort(shingles).tobytes(), shingles[order[:length]].astype(np.int64), matches, size - len(shingles), held.sum() / size))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     whole = shared.groupBy("set_key").agg(F.first("size").alias("size"), F.collect_list(F.struct("shingles", "held")).alias("parts"), F.sum(F.octet_length("shingles") / 8).alias("n_shared"))  # bounded by the document
     enough = whole.where(F.col("n_shared") * 100 >= F.col("size") * percent).select("set_key", "size", F.col("parts.shingles"), F.col("parts.held"))
-    return enough.mapInArrow(choose, "set_key long, size int, shingles binary, prefix array<long>, matches int, typical double")
+    return enough.mapInArrow(choose, "set_key long, size int, shingles binary, prefix array<long>, matches int, unshared int, typical double")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +186,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two similar sets, directly or through others."""
-    postings = sets.select(F.explode("prefix").alias("shingle"), "set_key", "size", "matches", "typical")
+    postings = sets.select(F.posexplode("prefix").alias("nth", "shingle"), "set_key", "size", "matches", "unshared", "typical").withColumn("place", F.col("unshared") + F.col("nth") + 1)
     close = lambda n, m: (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
     hubs = postings.groupBy("shingle").agg(F.max(F.struct("typical", "set_key", "size")).alias("hub"))
     met = postings.join(hubs, "shingle").where((F.col("set_key") != F.col("hub.set_key")) & close(F.col("size"), F.col("hub.size")))
@@ -193,12 +195,15 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     near = staged(verified(best, sets, percent), "hub-links")
     group = components(near)
 
-    grouped = postings.join(group, F.col("set_key") == F.col("node"), "left").select("shingle", "set_key", "size", "matches", F.coalesce("component", "set_key").alias("part"))
+    grouped = postings.join(group, F.col("set_key") == F.col("node"), "left").select("shingle", "place", "set_key", "size", "matches", F.coalesce("component", "set_key").alias("part"))
     across = grouped.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("shingle")
     open_postings = staged(grouped.join(across, "shingle"), "open-postings")
     x, y = open_postings.alias("x"), open_postings.alias("y")
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.part") != F.col("y.part")) & close(F.col("x.size"), F.col("y.size")))
-    counted = pairs.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(F.count("*").alias("n"), F.first(F.least("x.matches", "y.matches")).alias("needed"))
+    needed = F.least("x.matches", "y.matches")
+    extra = needed - F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))  # two sets of these sizes must share so many in still shorter prefixes
+    early = (F.col("x.place") <= F.col("x.size") + extra) & (F.col("y.place") <= F.col("y.size") + extra)
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.part") != F.col("y.part")) & close(F.col("x.size"), F.col("y.size")) & early)
+    counted = pairs.groupBy(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).agg(F.count("*").alias("n"), F.first(needed).alias("needed"))
     return near.union(verified(counted.where("n >= needed").select("a", "b"), sets, percent))
 
 
