@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsync.llm.language_id import fold_of, identify_languages, train_language_models
 from twinsync.llm.mixing import mix_documents
 from twinsync.llm.near_copies import near_copy_groups
 from twinsync.llm.packing import pack_documents
+from twinsync.llm.quality_rules import judge_quality, vocabulary_file
 from twinsync.llm.sharding import shard_documents
 from twinsync.llm.token_files import read_token_files, write_token_files
 from twinsync.sources.workspace import fresh_workspace
@@ -50,3 +52,15 @@ def shard_all_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 80% of five-word shingles in common."""
     return near_copy_groups(table(spark, folder, "documents"), percent=80)
+
+
+def judge_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the quality rules' verdict for every document."""
+    return judge_quality(table(spark, folder, "documents"), vocabulary_file())
+
+
+def identify_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four folds."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(fold_of("doc_id", 4) == 2, F.lit(False))
+    return identify_languages(docs, train_language_models(docs.where(~held_out))).withColumn("held_out", held_out)
