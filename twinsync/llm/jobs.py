@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from twinsync.llm.language_id import fold_of, identify_languages, train_language_models
 from twinsync.llm.mixing import mix_documents
 from twinsync.llm.near_copies import near_copy_groups
+from twinsync.llm.neighbours import search
 from twinsync.llm.packing import pack_documents
+from twinsync.llm.quality_model import score_quality, train_quality_model
 from twinsync.llm.quality_rules import judge_quality, vocabulary_file
 from twinsync.llm.sharding import shard_documents
 from twinsync.llm.token_files import read_token_files, write_token_files
@@ -64,3 +66,16 @@ def identify_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(fold_of("doc_id", 4) == 2, F.lit(False))
     return identify_languages(docs, train_language_models(docs.where(~held_out))).withColumn("held_out", held_out)
+
+
+def search_all_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return search(table(spark, folder, "embeddings"), queries="vec_id % 50 = 0", k=5)
+
+
+def score_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two of three folds."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
+    model = train_quality_model(docs.where(~held_out), table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).withColumn("held_out", held_out).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
