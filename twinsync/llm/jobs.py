@@ -12,6 +12,7 @@ from twinsync.llm.mixing import mix_documents
 from twinsync.llm.near_copies import near_copy_groups
 from twinsync.llm.neighbours import search
 from twinsync.llm.packing import pack_documents
+from twinsync.llm.page_text import extract_main_text
 from twinsync.llm.quality_model import score_quality, train_quality_model
 from twinsync.llm.quality_rules import judge_quality, vocabulary_file
 from twinsync.llm.sharding import shard_documents
@@ -79,3 +80,8 @@ def score_all_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold_of("doc_id", 3) == 1, F.lit(False))
     model = train_quality_model(docs.where(~held_out), table(spark, folder, "labels").where(~held_out))
     return score_quality(docs, model).withColumn("held_out", held_out).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def extract_all_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(table(spark, folder, "pages"))
