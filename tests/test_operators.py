@@ -96,7 +96,7 @@ def test_union_plan_has_one_scan_and_no_exchange(spark, tmp_path, orders):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert plan.count("FileScan") == 1
-    assert "PushedFilters: [Or(" in plan or "PushedFilters: [Or" in plan.replace("\n", " ")
+    assert "PushedFilters: [IsNotNull(as_of_date), Or(" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 

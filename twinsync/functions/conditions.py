@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-# Quoted literals inside a condition, e.g. '2025-06-02'.
-QUOTED_LITERAL = r"'([^']*)'"
+# Quoted literals inside a condition, e.g. '2025-06-02' or "2025-06-02".
+QUOTED_LITERAL = r"""'[^']*'|"[^"]*\""""
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ def as_of_predicate(condition: str, date_col: str = "as_of_date") -> Column:
 
 def literals_are_dates(condition: Column) -> Column:
     """True when every quoted literal in the condition text casts to a date."""
-    literals = F.regexp_extract_all(condition, F.lit(QUOTED_LITERAL), 1)
-    return F.forall(literals, lambda x: x.try_cast("date").isNotNull())
+    literals = F.regexp_extract_all(condition, F.lit(QUOTED_LITERAL), F.lit(0))
+    return F.forall(literals, lambda x: F.substring(x, F.lit(2), F.length(x) - 2).try_cast("date").isNotNull())
 
 
 def _first_line(exc: Exception) -> str:
@@ -100,16 +100,13 @@ def check_conditions(spark: SparkSession, conditions: Iterable[str | None],
             elif not dated.get(text):
                 checks[text] = ConditionCheck(text, None, "a quoted literal is not a date")
             else:
-                checks[text] = ConditionCheck(text, pred, None)
+                checks[text] = ConditionCheck(text, F.col(f"`{date_col}`").isNotNull() & pred, None)
     return {t: checks[t] for t in texts}
 
 
 def any_of(predicates: Iterable[Column]) -> Column:
     """OR of predicates; a row with any true predicate qualifies."""
-    preds = list(predicates)
-    if not preds:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, preds)
+    return reduce(lambda a, b: a | b, predicates, F.lit(False))
 
 
 def date_histogram(df: DataFrame, date_col: str = "as_of_date") -> DataFrame:
@@ -122,44 +119,26 @@ def date_histogram(df: DataFrame, date_col: str = "as_of_date") -> DataFrame:
     return df.groupBy(date_col).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def rows_matched(histogram: DataFrame, predicates: dict[str, Column]) -> dict[str, int]:
-    """Rows of the histogrammed table meeting each predicate (text -> count)."""
-    if not predicates:
-        return {}
-    names = list(predicates)
-    aggs = [F.coalesce(F.sum(F.when(predicates[n], F.col("_rows"))), F.lit(0)).alias(f"m{i}")
-            for i, n in enumerate(names)]
-    row = histogram.agg(*aggs).collect()[0]
-    return {n: int(row[f"m{i}"]) for i, n in enumerate(names)}
-
-
-# Above this many distinct dates, slices are evaluated on the cluster instead.
-MAX_LOCAL_DATES = 100_000
-
-
 @dataclass
 class DateSlices:
     """Conditions evaluated once over the distinct dates of one table.
 
-    ``counts`` maps each condition text to the table rows in its slice;
-    ``dates`` maps it to the dates of the slice (None when the table had too
-    many distinct dates to evaluate on the driver).
+    ``counts`` maps each condition text to the table rows in its slice,
+    ``dates`` to the dates of the slice. A condition that fails on evaluation
+    matches nothing and is explained in ``errors``.
     """
 
     date_col: str
-    predicates: dict
     counts: dict
-    dates: dict | None
+    dates: dict
+    errors: dict
 
     def slice_filter(self, texts: Iterable[str]) -> Column:
         """Predicate selecting the rows of any of the given conditions' slices.
 
-        With evaluated dates this is an IN-list of dates, which Parquet scans
-        push down and date-partitioned tables prune on.
+        It is an IN-list of dates, which Parquet scans push down and
+        date-partitioned tables prune on.
         """
-        texts = list(dict.fromkeys(texts))
-        if self.dates is None:
-            return any_of(self.predicates[t] for t in texts)
         hit = sorted({d for t in texts for d in self.dates[t]})
         if not hit:
             return F.lit(False)
@@ -167,32 +146,37 @@ class DateSlices:
 
 
 def evaluate_slices(spark: SparkSession, df: DataFrame, predicates: dict[str, Column],
-                    date_col: str = "as_of_date",
-                    max_dates: int = MAX_LOCAL_DATES) -> DateSlices:
+                    date_col: str = "as_of_date") -> DateSlices:
     """Row counts and dates of each condition's slice of ``df``.
 
     One column-pruned aggregate gives rows per distinct date; its result is
     bounded by the calendar, not by the table. The predicates are then
     evaluated together over that small local relation, so hundreds of
-    conditions cost one scan and one planning pass.
+    conditions cost one scan and one planning pass. Where that fails, halves
+    are tried until the failing conditions stand alone.
     """
-    if not predicates:
-        return DateSlices(date_col, {}, {}, {})
-    hist = date_histogram(df, date_col).limit(max_dates + 1).collect()
-    if len(hist) > max_dates:
-        counts = rows_matched(date_histogram(df, date_col), predicates)
-        return DateSlices(date_col, dict(predicates), counts, None)
-    names = list(predicates)
-    counts = {n: 0 for n in names}
-    dates: dict[str, list] = {n: [] for n in names}
-    if hist:
-        schema = date_histogram(df, date_col).schema
-        local = spark.createDataFrame([tuple(r) for r in hist], schema)
-        flags = local.select(date_col, "_rows",
-                             *[predicates[n].alias(f"c{i}") for i, n in enumerate(names)]).collect()
+    found = DateSlices(date_col, {n: 0 for n in predicates}, {n: [] for n in predicates}, {})
+    hist = date_histogram(df, date_col)
+    rows = hist.collect() if predicates else []
+    if not rows:
+        return found
+    local = spark.createDataFrame([tuple(r) for r in rows], hist.schema)
+
+    def evaluate(names: list[str]) -> None:
+        try:
+            flags = local.select(date_col, "_rows", *[predicates[n].alias(f"c{i}") for i, n in enumerate(names)]).collect()
+        except PySparkException as exc:
+            if len(names) == 1:
+                found.errors[names[0]] = f"does not evaluate: {_first_line(exc)}"
+                return
+            evaluate(names[: len(names) // 2])
+            evaluate(names[len(names) // 2 :])
+            return
         for row in flags:
             for i, n in enumerate(names):
                 if row[f"c{i}"]:
-                    counts[n] += row["_rows"]
-                    dates[n].append(row[date_col])
-    return DateSlices(date_col, dict(predicates), counts, dates)
+                    found.counts[n] += row["_rows"]
+                    found.dates[n].append(row[date_col])
+
+    evaluate(list(predicates))
+    return found

@@ -42,6 +42,7 @@ from twinsync.sources.store import KeyspaceStore, mount_extracts
 from twinsync.sources.workspace import fresh_workspace
 from twinsync.streaming.manifests import manifest_runner
 from twinsync.streaming.mirror import (
+    with_arrival,
     daily_counts, hourly_failures, late_rows, mirror, upsert_aggregates)
 
 KEYSPACE = "pnl_ops"
@@ -83,11 +84,12 @@ def open_store(spark: SparkSession, data_dir: str, writable: Sequence[str] = (),
 
 
 def stream_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table extract read as a file stream (files of the folder matching the table)."""
-    schema = read_extract(spark, data_dir, table).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{table}.parquet")
-            .parquet(data_dir.rstrip("/")))
+    """A table extract read as a file stream, whether it is one file or a folder of them."""
+    extract = read_extract(spark, data_dir, table)
+    stream = spark.readStream.schema(extract.schema)
+    if any(f.endswith(f"/{table}.parquet") for f in extract.inputFiles()):
+        return stream.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir.rstrip("/"))
+    return stream.parquet(extract_path(data_dir, table))
 
 
 # --------------------------------------------------------------------------- scans and slices
@@ -471,7 +473,7 @@ def _stream_store(spark, data_dir, writable=("trade_pnl_copy",)):
 def stream_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trade_pnl into trade_pnl_copy by key; the copy read back."""
     store = _stream_store(spark, data_dir)
-    mirror(store, stream_extract(spark, data_dir, "trade_pnl"), store.require(COPY),
+    mirror(store, with_arrival(stream_extract(spark, data_dir, "trade_pnl")), store.require(COPY),
            f"{store.root}/_checkpoints/mirror")
     return store.read(COPY)
 

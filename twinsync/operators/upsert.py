@@ -85,7 +85,7 @@ def _session_conf(spark: SparkSession, key: str, value: str):
 
 
 def align(incoming: DataFrame, target: DataFrame) -> DataFrame:
-    """Select the target's columns by name; reject missing names or other types."""
+    """Select the target's columns by name; reject missing or unknown names and other types."""
     have = {f.name: f.dataType.simpleString() for f in incoming.schema.fields}
     problems = []
     for f in target.schema.fields:
@@ -93,6 +93,7 @@ def align(incoming: DataFrame, target: DataFrame) -> DataFrame:
             problems.append(f"missing column {f.name}")
         elif have[f.name] != f.dataType.simpleString():
             problems.append(f"{f.name}: {have[f.name]} is not {f.dataType.simpleString()}")
+    problems += [f"unknown column {name}" for name in incoming.columns if name not in target.columns]
     if problems:
         raise SchemaMismatch("; ".join(problems))
     return incoming.select(*target.columns)

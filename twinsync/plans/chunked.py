@@ -43,11 +43,12 @@ def chunked_backfill(store: KeyspaceStore, origin: str, target: str, start: dt.d
     conditions = date_chunks(start, end, chunk_days)
     if date_col != "as_of_date":
         conditions = [c.replace("as_of_date", date_col) for c in conditions]
-    ref = store.work_table(progress, PROGRESS_SCHEMA, ["chunk_no"])
-    finished = {r[0] for r in store.spark.table(ref.ident)
-                .where(F.col("status") == "SUCCESS").select("chunk_no").collect()}
+    name = "_".join([progress, *(t.replace(".", "_") for t in (origin, target))]).lower()
+    ref = store.work_table(name, PROGRESS_SCHEMA, ["condition"])
+    done = (F.col("status") == "SUCCESS") & F.col("condition").isin(conditions)
+    finished = {r[0] for r in store.spark.table(ref.ident).where(done).select("condition").collect()}
     for no, cond in enumerate(conditions):
-        if no in finished:
+        if cond in finished:
             continue
         job = execute_jobs(store, [CopyJob(origin, target, cond, 0, no)], date_col)[0]
         store.spark.createDataFrame(
@@ -55,4 +56,4 @@ def chunked_backfill(store: KeyspaceStore, origin: str, target: str, start: dt.d
         ).write.insertInto(ref.ident)
         if job.status != "SUCCESS":
             raise RuntimeError(f"chunk {no} ({cond}) failed: {job.error}")
-    return store.spark.table(ref.ident).where(F.col("status") == "SUCCESS")
+    return store.spark.table(ref.ident).where(done)

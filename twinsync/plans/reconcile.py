@@ -57,8 +57,7 @@ def sampled_mismatch(origin: DataFrame, copy: DataFrame, keys: Sequence[str],
 
     A Bernoulli sample sized for ~1.2 x ``min_keys`` is drawn; if it falls
     short it is redrawn larger, so at least ``min_keys`` keys (or all) are
-    used. Only the counted sample's keys are broadcast to cut the copy down
-    before the exact row comparison.
+    used. The sample's keys cut the copy down before the exact row comparison.
     """
     total = origin.count()
     fraction = 1.0 if total <= min_keys else min(1.0, 1.2 * min_keys / total)
@@ -70,10 +69,7 @@ def sampled_mismatch(origin: DataFrame, copy: DataFrame, keys: Sequence[str],
         fraction = min(1.0, fraction * 1.5)
         seed += 1
     compare = [c for c in origin.columns if c not in keys]
-    key_cols = sample.select(*keys)
-    if size <= 1_000_000:
-        key_cols = F.broadcast(key_cols)
-    near = copy.join(key_cols, list(keys), "left_semi")
+    near = copy.join(sample.select(*keys), list(keys), "left_semi")
     o = sample.select(*keys, F.struct(*compare).alias("_o"))
     c = near.select(*keys, F.struct(*compare).alias("_c"), F.lit(True).alias("_in_c"))
     joined = o.join(c, list(keys), "left")

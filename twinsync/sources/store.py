@@ -280,4 +280,6 @@ def mount_extracts(
                 f"CREATE TABLE {ref.ident} USING parquet LOCATION '{path}' "
                 f"TBLPROPERTIES ({props})"
             )
+            if store.partition_columns(ref):  # folders by date and the like are found only when registered
+                spark.catalog.recoverPartitions(ref.ident)
     return store
