@@ -119,7 +119,7 @@ def nearest(group: pa.Table, k: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
 
 
-def search(vectors: DataFrame, queries: str, k: int = 5, parts: int = 16, most_sampled: int = 8_000, block: int = 20_000) -> DataFrame:
+def search(vectors: DataFrame, queries: str, k: int = 5, parts: int = 16, most_sampled: int = 4_000, block: int = 20_000) -> DataFrame:
     """The k nearest by cosine for each row of `vectors` (vec_id, embedding) that meets the condition `queries`.
 
     Returns query_id, rank, vec_id and score. Vectors that are null, zero, of
