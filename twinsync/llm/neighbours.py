@@ -67,7 +67,7 @@ class Router:
         return np.maximum(unit @ a + b, 0) @ c + d
 
 
-def fit_router(vectors: np.ndarray, parts: int, k: int = 10, hidden: int = 128, steps: int = 300, aim: float = 0.95) -> Router:
+def fit_router(vectors: np.ndarray, parts: int, k: int = 10, hidden: int = 128, steps: int = 300, aim: float = 0.98) -> Router:
     """Learn parts from `vectors`; queries visit as many parts as hold `aim` of the sample's neighbours."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     graph = neighbour_graph(unit, min(k, len(unit) - 1))
