@@ -103,30 +103,50 @@ def dealt_shingles(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(deal, "bucket int, sets array<long>, sizes array<int>, counts array<int>, shingles binary")
 
 
-def shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    """The bucket's shingles that several sets hold, by set, with the number of sets that hold each."""
-    flat = lambda name: bucket[name].combine_chunks().flatten().to_numpy()
-    sets, sizes, counts = flat("sets"), flat("sizes"), flat("counts")
-    shingles = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.uint64)
-    keys, first = np.unique(sets, return_index=True)
-    once = np.zeros(len(sets), bool)  # tasks that met the same set have all sent it
-    once[first] = True
-    keep = np.repeat(once, counts)
-    shingles, owner = shingles[keep], np.repeat(np.arange(len(sets)), counts)[keep]
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], owner[order]
-    edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
-    held = np.repeat(np.diff(edges), np.diff(edges))
-    shingles, owner, held = shingles[held > 1], owner[held > 1], held[held > 1]
-    order = np.argsort(owner, kind="stable")
-    shingles, owner, held = shingles[order].astype("<u8"), owner[order], held[order].astype("<u4")
-    cuts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]])) if len(owner) else np.zeros(1, int)
-    owners = owner[cuts[:-1]]
-    raw, raw_held, spans = shingles.tobytes(), held.tobytes(), list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-    return pa.table([
-        pa.array(sets[owners], pa.int64()), pa.array(sizes[owners], pa.int32()),
-        pa.array([raw[8 * a : 8 * b] for a, b in spans], pa.binary()), pa.array([raw_held[4 * a : 4 * b] for a, b in spans], pa.binary()),
-    ], names=["set_key", "size", "shingles", "held"])
+def laid_out(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sets of all rows, their sizes, and the owner (place in `sets`) and row-by-row count of every run of shingles."""
+    flat = lambda name: table[name].combine_chunks().flatten().to_numpy()
+    sets, first, owner = np.unique(flat("sets"), return_index=True, return_inverse=True)
+    return sets, flat("sizes")[first], owner, flat("counts")
+
+
+def shared_shingles(dealt: DataFrame, groups: int) -> DataFrame:
+    """Shingles that several sets hold, with the number of sets that hold each, dealt into groups of whole sets.
+
+    A bucket sends each group one row, however many sets the row speaks of.
+    """
+    schema = pa.schema([("part", pa.int32()), ("sets", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("shingles", pa.binary()), ("held", pa.binary())])
+
+    def shared_in_bucket(bucket: pa.Table) -> pa.Table:
+        sets, sizes, owner, counts = laid_out(bucket)
+        once = np.zeros(len(owner), bool)  # tasks that met the same set have all sent it
+        once[np.unique(owner, return_index=True)[1]] = True
+        keep = np.repeat(once, counts)
+        shingles = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), "<u8")[keep]
+        part = (sets.view(np.uint64) % np.uint64(groups)).astype(np.int32)
+        by_part = np.argsort(part, kind="stable")
+        place = np.empty(len(sets), np.int64)
+        place[by_part] = np.arange(len(sets))
+        sets, sizes, part, owner = sets[by_part], sizes[by_part], part[by_part], np.repeat(place[owner], counts)[keep]
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        runs = np.diff(np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])))
+        held = np.repeat(runs, runs)
+        shingles, owner, held = shingles[held > 1], owner[held > 1], held[held > 1]
+        order = np.argsort(owner, kind="stable")
+        shingles, held = shingles[order], held[order].astype("<u4")
+        counts = np.bincount(owner, minlength=len(sets))
+        ends = np.append(0, np.cumsum(counts))
+        edges = np.searchsorted(part, np.arange(groups + 1))
+        rows = []
+        for k in np.flatnonzero(ends[edges[1:]] > ends[edges[:-1]]).tolist():
+            mine = np.arange(edges[k], edges[k + 1])
+            mine = mine[counts[mine] > 0]
+            a, b = ends[edges[k]], ends[edges[k + 1]]
+            rows.append((k, sets[mine], sizes[mine], counts[mine], shingles[a:b].tobytes(), held[a:b].tobytes()))
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
+
+    return dealt.groupBy("bucket").applyInArrow(shared_in_bucket, "part int, sets array<long>, sizes array<int>, counts array<int>, shingles binary, held binary")
 
 
 def chosen_prefix(size: int, held: np.ndarray, percent: int) -> tuple[int, int]:
@@ -150,20 +170,21 @@ def candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
     """Sets that share enough to have a partner: set_key, size, shingles (sorted), prefix, matches, unshared, typical."""
     schema = pa.schema([("set_key", pa.int64()), ("size", pa.int32()), ("shingles", pa.binary()), ("prefix", pa.list_(pa.int64())), ("matches", pa.int32()), ("unshared", pa.int32()), ("typical", pa.float64())])
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, size, parts, helds in zip(*(batch[c].to_pylist() for c in ("set_key", "size", "shingles", "held"))):
-                shingles, held = np.frombuffer(b"".join(parts), "<u8"), np.frombuffer(b"".join(helds), "<u4").astype(np.int64)
-                order = np.lexsort((shingles, held))
-                matches, length = chosen_prefix(size, held[order], percent)
-                rows.append((key, size, np.sort(shingles).tobytes(), shingles[order[:length]].astype(np.int64), matches, size - len(shingles), held.sum() / size))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    def choose(part: pa.Table) -> pa.Table:
+        sets, sizes, owner, counts = laid_out(part)
+        owner = np.repeat(owner, counts)
+        shingles, held = (np.frombuffer(b"".join(part[c].to_pylist()), kind) for c, kind in (("shingles", "<u8"), ("held", "<u4")))
+        order = np.lexsort((shingles, held, owner))
+        shingles, held = shingles[order], held[order].astype(np.int64)
+        n_shared = np.bincount(owner, minlength=len(sets))
+        ends, rows = np.cumsum(n_shared), []
+        for k in np.flatnonzero(n_shared * 100 >= sizes.astype(np.int64) * percent).tolist():
+            size, own, often = int(sizes[k]), shingles[ends[k] - n_shared[k] : ends[k]], held[ends[k] - n_shared[k] : ends[k]]
+            matches, length = chosen_prefix(size, often, percent)
+            rows.append((sets[k], size, np.sort(own).tobytes(), own[:length].astype(np.int64), matches, size - len(own), often.sum() / size))
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
 
-    whole = shared.groupBy("set_key").agg(F.first("size").alias("size"), F.collect_list(F.struct("shingles", "held")).alias("parts"), F.sum(F.octet_length("shingles") / 8).alias("n_shared"))  # bounded by the document
-    enough = whole.where(F.col("n_shared") * 100 >= F.col("size") * percent).select("set_key", "size", F.col("parts.shingles"), F.col("parts.held"))
-    return enough.mapInArrow(choose, "set_key long, size int, shingles binary, prefix array<long>, matches int, unshared int, typical double")
+    return shared.groupBy("part").applyInArrow(choose, "set_key long, size int, shingles binary, prefix array<long>, matches int, unshared int, typical double")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -219,7 +240,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     spark = docs.sparkSession
     shingles = keyed.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // 3_000_000)
-    shared = dealt_shingles(texts, buckets).groupBy("bucket").applyInArrow(shared_in_bucket, "set_key long, size int, shingles binary, held binary")
+    shared = shared_shingles(dealt_shingles(texts, buckets), buckets)
     sets = staged(candidate_sets(shared, percent), "candidates")
     linked = components(similar_sets(sets, percent)).withColumnRenamed("node", "set_key")
     first = keyed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
