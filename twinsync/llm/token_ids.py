@@ -10,20 +10,37 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-#: Words and characters of words that a worker keeps.
+#: Words and characters of words that a worker keeps before it starts anew.
 CACHED_WORDS = 1_000_000
 CACHED_CHARACTERS = 32_000_000
 #: Runs of white space that a tokenizer may take as one token across a word's start.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
-#: Words that every supported tokenizer splits into the letters and the mark.
-SIMPLE_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+#: Words that every supported tokenizer splits into the letters and the marks.
+SIMPLE_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?#$%&*]*)")
+#: Merge tables spell bytes as characters: printable Latin-1 as itself, the others from U+0100 on in order.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = {byte: 0x100 + nth for nth, byte in enumerate(UNPRINTABLE)}
 #: How a vocabulary spells a word after a space: what stands for the space, and whether letters are lowered.
 SPELLINGS = (("\u0120", False), ("", True))
-PROBES = ("The", "wording,", "Ununderstandable.", "a", "XYZ,")
+PROBES = ("The", "wording,", "Ununderstandable.", "a", "XYZ,", "\u00c9t\u00e9\u00e0\u00df", "na\u00efve.", "end###", "so&&&!?")
+
+
+class KnownWords(dict):
+    """Ids of words, each encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+        self.characters = 0
+
+    def __missing__(self, word: str) -> bytes:
+        self.characters += len(word)
+        ids = self[word] = self._encode(word)
+        return ids
 
 
 class WordCachedEncoder:
@@ -39,52 +56,46 @@ class WordCachedEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
-        self._characters = 0
+        self._words = KnownWords(self._word)
+        self._model = self._tokenizer.model
+        self._marks: dict[str, bytes] = {}
         self._spelling = next((x for x in SPELLINGS if all(self._simple(SIMPLE_WORD.fullmatch(w), *x) == self._whole(f" {w}") for w in PROBES)), None)
 
     def _simple(self, word: re.Match, space: str, lower: bool) -> bytes:
-        """The ids of letters and a mark after a space, straight from the merge table."""
-        letters, mark = word.groups()
-        tokens = self._tokenizer.model.tokenize(space + (letters.lower() if lower else letters))
-        if mark:
-            tokens += self._tokenizer.model.tokenize(mark)
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with the space before it."""
-        self._characters += sum(map(len, words))
-        if self._spelling:
-            simple = {w: m for w in words if (m := SIMPLE_WORD.fullmatch(w))}
-            self._words.update({w: self._simple(m, *self._spelling) for w, m in simple.items()})
-            words = [w for w in words if w not in simple]
-        if not words:
-            return
-        encoding = self._tokenizer.encode([f" {w}" for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        ends = np.searchsorted(np.array(encoding.word_ids), np.arange(len(words)), "right") * 4
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self._words[word] = raw[start:end]
-            start = end
+        """The ids of letters and marks after a space, straight from the merge table."""
+        letters, marks = word.groups()
+        if lower:
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_SPELLING)
+        ids = self._merged(space + letters)
+        if marks:
+            if marks not in self._marks:
+                self._marks = {**self._marks, marks: self._merged(marks)} if len(self._marks) < 1_000 else {marks: self._merged(marks)}
+            ids += self._marks[marks]
+        return ids
+
+    def _merged(self, spelled: str) -> bytes:
+        ids = [t.id for t in self._model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word with the space before it."""
+        simple = self._spelling and SIMPLE_WORD.fullmatch(word)
+        return self._simple(simple, *self._spelling) if simple else self._whole(f" {word}")
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed uint32; a null text has none."""
-        out = []
-        split = [t.split(" ") if t and not WIDE_SPACE.search(t) and not any(s in t for s in self._special) else None for t in texts]
-        new = {w for words in split if words for w in words[1:]}.difference(self._words)
-        if self._characters + sum(map(len, new)) > CACHED_CHARACTERS or len(self._words) + len(new) > CACHED_WORDS:
-            self._words, self._characters = {}, 0
-            new = {w for words in split if words for w in words[1:]}
-        if new:
-            self._learn(list(new))
-        known = self._words
-        for text, words in zip(texts, split):
-            if words:
-                out.append(self._whole(words[0]) + b"".join([known[w] for w in words[1:]]))
+        if self._words.characters > CACHED_CHARACTERS or len(self._words) > CACHED_WORDS:
+            self._words = KnownWords(self._word)
+        out, known = [], self._words.__getitem__
+        for text in texts:
+            if text and not WIDE_SPACE.search(text) and not any(s in text for s in self._special):
+                first, *words = text.split(" ")
+                out.append(self._whole(first) + b"".join(map(known, words)))
             else:
                 out.append(self._whole(text) if text else b"")
         return out
