@@ -47,6 +47,8 @@ def _make_decoder():
             return {"reason": "EMPTY", "entries": None}
         try:
             value = json.loads(body, parse_constant=reject_constant)
+            if "\\u" in body:  # half of a surrogate pair is no character: it becomes a question mark
+                value = json.loads(json.dumps(value, ensure_ascii=False).encode("utf-8", "replace"))
         except ValueError:
             return {"reason": "NOT_JSON", "entries": None}
         if not isinstance(value, list):

@@ -72,7 +72,8 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str], shown: int = 5,
 
 
 @contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Hold a session setting at a value for a while."""
     old = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -156,7 +157,7 @@ def _upsert_partitions(store, current, incoming, target, keys, parts, scope) ->
     base = base.join(touched, list(parts), "left_semi")
     merged = merged_rows(base, incoming, keys)
     staged = _stage(store, merged, current.schema, parts)
-    with _session_conf(store.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(store.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         (staged.select(*current.columns).hint("rebalance", *parts)
          .write.insertInto(target.ident, overwrite=True))
 
@@ -164,5 +165,5 @@ def _upsert_partitions(store, current, incoming, target, keys, parts, scope) ->
 def _rewrite_partitioned(store, current, incoming, target, keys, scope) -> None:
     parts = store.partition_columns(target)
     staged = _stage(store, merged_rows(current, incoming, keys, scope), current.schema, parts)
-    with _session_conf(store.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+    with session_conf(store.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
         staged.select(*current.columns).write.insertInto(target.ident, overwrite=True)

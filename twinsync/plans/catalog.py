@@ -32,14 +32,17 @@ def twin_ddl(registry: DataFrame) -> DataFrame:
         "left_anti")
     stmt = F.substr(F.col("ddl"), F.instr(F.col("ddl"), "CREATE TABLE"))
     stmt = F.substr(stmt, F.lit(1), F.instr(stmt, ";"))
-    old_head = F.concat(F.lit("CREATE TABLE "), F.col("keyspace"), F.lit("."), F.col("table_name"))
-    new_head = F.concat(old_head, F.lit(COPY_SUFFIX))
-    renamed = F.when(F.startswith(F.col("_stmt"), old_head),
-                     F.concat(new_head, F.substr(F.col("_stmt"), F.length(old_head) + 1)))
+    heads = [F.concat(F.lit(start), F.col("keyspace"), F.lit("."), F.col("table_name"))
+             for start in ("CREATE TABLE ", "CREATE TABLE IF NOT EXISTS ")]
+    renamed = F.coalesce(*[
+        F.when(F.startswith(F.col("_stmt"), head),
+               F.concat(head, F.lit(COPY_SUFFIX), F.substr(F.col("_stmt"), F.length(head) + 1)))
+        for head in heads])
+    unnamed = F.raise_error(F.concat(F.lit("no CREATE TABLE statement names "), "table_name")).cast("string")
     return (missing.withColumn("_stmt", stmt)
             .select("keyspace",
                     F.concat(F.col("table_name"), F.lit(COPY_SUFFIX)).alias("table_name"),
-                    F.coalesce(renamed, F.col("_stmt")).alias("ddl")))
+                    F.coalesce(renamed, F.when(F.col("_stmt").isNotNull(), unnamed)).alias("ddl")))
 
 
 def twin_schema_check(registry: DataFrame) -> DataFrame:

@@ -65,9 +65,13 @@ def _fail(job: CopyJob, error: str) -> None:
 
 def execute_jobs(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str = "as_of_date",
                  max_attempts: int = 1,
-                 checks: dict[str | None, ConditionCheck] | None = None) -> list[CopyJob]:
+                 checks: dict[str | None, ConditionCheck] | None = None,
+                 same_definition: bool = False) -> list[CopyJob]:
     """Run copy jobs; fills status, rows_matched, error and finished_at.
 
+    With ``same_definition``, a job also fails if the registered columns or
+    key of its target differ from its origin's.
+
     A job succeeds when origin and target are registered and its condition is
     valid; its origin slice is then upserted into the target by the target's
     key. A failing job is retried up to ``max_attempts`` times, re-reading the
@@ -79,7 +83,7 @@ def execute_jobs(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str =
             break
         if attempt > 1:
             store._index = None
-        _attempt(store, pending, date_col, checks)
+        _attempt(store, pending, date_col, checks, same_definition)
         for job in pending:
             job.attempts = attempt
         pending = [j for j in pending if j.status == "FAILED"]
@@ -90,7 +94,7 @@ def execute_jobs(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str =
 
 
 def _attempt(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str,
-             checks: dict[str | None, ConditionCheck] | None) -> None:
+             checks: dict[str | None, ConditionCheck] | None, same_definition: bool) -> None:
     spark = store.spark
     if checks is None or any(j.condition not in checks for j in jobs):
         checks = {**(checks or {}), **check_conditions(spark, [j.condition for j in jobs], date_col)}
@@ -103,6 +107,9 @@ def _attempt(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str,
             _fail(job, f"origin {job.origin!r} does not exist")
         elif target is None:
             _fail(job, f"target {job.target!r} does not exist")
+        elif same_definition and (origin.columns, origin.partition_key, origin.clustering_key) != (
+                target.columns, target.partition_key, target.clustering_key):
+            _fail(job, f"columns or key of {job.target!r} differ from those of {job.origin!r}")
         elif not check.valid:
             _fail(job, f"invalid condition {job.condition!r}: {check.error}")
         else:
@@ -150,15 +157,18 @@ def report_frame(spark: SparkSession, jobs: Iterable[CopyJob],
 
 
 def copy_slices(store: KeyspaceStore, origin: str, target: str, conditions: Sequence[str],
-                date_col: str = "as_of_date") -> DataFrame:
+                date_col: str = "as_of_date", same_definition: bool = True) -> DataFrame:
     """Backfill several conditions of ``origin`` into ``target`` in one write.
 
+    Nothing is copied into a target whose registered columns or key differ
+    from the origin's, unless ``same_definition`` is false.
+
     Returns the report: one row per given condition (condition_no is its
     position; a repeated condition gives two rows), with rows_matched the
     origin rows in that condition's slice.
     """
     jobs = [CopyJob(origin, target, c, 0, i) for i, c in enumerate(conditions)]
-    return report_frame(store.spark, execute_jobs(store, jobs, date_col))
+    return report_frame(store.spark, execute_jobs(store, jobs, date_col, same_definition=same_definition))
 
 
 def copy_slice(store: KeyspaceStore, origin: str, target: str, condition: str,

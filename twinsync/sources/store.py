@@ -18,6 +18,8 @@ Only the registry (table metadata, not rows) is ever read on the driver.
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 from dataclasses import dataclass, field
 from typing import Iterable, Mapping, Sequence
@@ -73,6 +75,13 @@ def _quote(part: str) -> str:
     return "`" + part.replace("`", "``") + "`"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, in whatever storage it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 class KeyspaceStore:
     """Registry-backed keyspaces mirrored as Spark databases.
 
@@ -179,7 +188,20 @@ class KeyspaceStore:
                 if c.isPartition]
 
     def new_location(self, ref: TableRef) -> str:
-        return f"{self.root}/{ref.keyspace.lower()}/{ref.table.lower()}/v-{uuid.uuid4().hex[:12]}"
+        """A folder for the table's next version; later ones sort last."""
+        return f"{self.root}/{ref.keyspace.lower()}/{ref.table.lower()}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def kept_location(self, ref: TableRef, complete: bool = True) -> str | None:
+        """The last version that an earlier session left in the store's folder.
+
+        Only versions whose write was completed count, unless ``complete`` is
+        false and there is none.
+        """
+        versions = f"{self.root}/{ref.keyspace.lower()}/{ref.table.lower()}/v-*"
+        found = [p.removesuffix("/_SUCCESS") for p in matching_paths(self.spark, f"{versions}/_SUCCESS")]
+        if not found and not complete:
+            found = matching_paths(self.spark, versions)
+        return max(found, default=None)
 
     def staging_location(self, label: str) -> str:
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
@@ -192,8 +214,9 @@ class KeyspaceStore:
                    partition_by: Sequence[str] = ()) -> TableRef:
         """An unregistered keyed Spark table for job results and progress.
 
-        Created empty on first use (``schema`` is Spark DDL); later calls
-        return the existing table.
+        Created empty on first use (``schema`` is Spark DDL); later calls,
+        also those of later sessions on the same folder, return the existing
+        table.
         """
         keyspace = "_work"
         ref = TableRef(keyspace=keyspace, table=name,
@@ -204,9 +227,12 @@ class KeyspaceStore:
             self.ensure_database(keyspace)
             parts = (f"PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)}) "
                      if partition_by else "")
+            kept = self.kept_location(ref, complete=False)
             self.spark.sql(
                 f"CREATE TABLE {ref.ident} ({schema}) USING parquet {parts}"
-                f"LOCATION '{self.new_location(ref)}' TBLPROPERTIES ({self.table_properties(ref)})")
+                f"LOCATION '{kept or self.new_location(ref)}' TBLPROPERTIES ({self.table_properties(ref)})")
+            if kept and partition_by:
+                self.spark.catalog.recoverPartitions(ref.ident)
         return ref
 
     def create_storage(self, ref: TableRef, like: TableRef | None = None,
@@ -250,17 +276,21 @@ def mount_extracts(
     into the store's own folder under ``root`` (partitioned as
     ``partition_by`` says) so jobs can write them without touching the
     extract.
+
+    Opening the same ``root`` again, in this session or a later one, keeps
+    what was written there: tables and registry are reattached, not reloaded.
     """
-    prefix = f"ts{uuid.uuid4().hex[:10]}_"
     root = root.rstrip("/")
+    prefix = f"ts{hashlib.sha256(root.encode()).hexdigest()[:12]}_"
     reg_db = f"{prefix}registry"
-    spark.sql(f"CREATE DATABASE {_quote(reg_db)} LOCATION '{root}/_registry'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(reg_db)} LOCATION '{root}/_registry'")
     reg_ident = f"{_quote(reg_db)}.`tables`"
-    if registry_writable:
-        (spark.read.parquet(registry_path).write
-         .option("path", f"{root}/_registry/tables").saveAsTable(reg_ident))
+    own_registry = f"{root}/_registry/tables"
+    spark.sql(f"DROP TABLE IF EXISTS {reg_ident}")  # external: its files stay
+    if registry_writable and not matching_paths(spark, f"{own_registry}/_SUCCESS"):
+        spark.read.parquet(registry_path).write.option("path", own_registry).saveAsTable(reg_ident)
     else:
-        spark.sql(f"CREATE TABLE {reg_ident} USING parquet LOCATION '{registry_path}'")
+        spark.sql(f"CREATE TABLE {reg_ident} USING parquet LOCATION '{own_registry if registry_writable else registry_path}'")
     store = KeyspaceStore(spark, reg_ident, root, prefix)
     writable = {w.lower() for w in writable}
     partition_by = {k.lower(): list(v) for k, v in (partition_by or {}).items()}
@@ -268,7 +298,9 @@ def mount_extracts(
         ref = store.require(name)
         store.ensure_database(ref.keyspace)
         props = store.table_properties(ref)
-        if name.lower() in writable:
+        kept = store.kept_location(ref) if name.lower() in writable else None
+        spark.sql(f"DROP TABLE IF EXISTS {ref.ident}")  # external: its files stay
+        if name.lower() in writable and not kept:
             parts = partition_by.get(name.lower(), [])
             writer = spark.read.parquet(path).write.option("path", store.new_location(ref))
             if parts:
@@ -277,7 +309,7 @@ def mount_extracts(
             spark.sql(f"ALTER TABLE {ref.ident} SET TBLPROPERTIES ({props})")
         else:
             spark.sql(
-                f"CREATE TABLE {ref.ident} USING parquet LOCATION '{path}' "
+                f"CREATE TABLE {ref.ident} USING parquet LOCATION '{kept or path}' "
                 f"TBLPROPERTIES ({props})"
             )
             if store.partition_columns(ref):  # folders by date and the like are found only when registered

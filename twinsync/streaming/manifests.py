@@ -2,10 +2,11 @@
 
 Arriving manifests are planned and executed per micro-batch in submission
 order (all jobs of a batch aimed at one target share one write). Finished
-manifest ids and their report rows are recorded in work tables; a replayed
-batch skips manifests already recorded, so each manifest runs once across
-stops and restarts — and rerunning one would not change the tables anyway.
-Invalid manifests are set aside in a quarantine table and the stream goes on.
+manifest ids, report rows and quarantined manifests are kept in work tables
+partitioned by batch. A batch replayed after a stop writes the same partitions
+again, so each manifest is recorded once, wherever the stop fell; running it
+again does not change the target tables. Invalid manifests are set aside in
+the quarantine table and the stream goes on.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsync.functions.manifest import quarantine
+from twinsync.operators.upsert import session_conf
 from twinsync.plans.manifests import ALL_REPORT_SCHEMA, run_all_manifests
 from twinsync.sources.store import KeyspaceStore
 from twinsync.streaming.mirror import run_until_caught_up
@@ -26,23 +28,25 @@ def manifest_runner(store: KeyspaceStore, manifests: DataFrame, checkpoint: str,
     Returns the identifiers of the report, finished-manifest and quarantine
     work tables.
     """
-    report = store.work_table("manifest_report", ALL_REPORT_SCHEMA, ["manifest_id"])
-    done = store.work_table("manifests_done", "manifest_id bigint", ["manifest_id"])
-    held = store.work_table("manifests_quarantined",
-                            "manifest_id bigint, reason string, body string", ["manifest_id"])
+    def by_batch(name: str, schema: str):
+        return store.work_table(name, f"{schema}, batch_id bigint", ["manifest_id"], ["batch_id"])
+
+    report = by_batch("manifest_report", ALL_REPORT_SCHEMA)
+    done = by_batch("manifests_done", "manifest_id bigint")
+    held = by_batch("manifests_quarantined", "manifest_id bigint, reason string, body string")
     spark = store.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        finished = spark.table(done.ident)
-        ids = [r[0] for r in batch.join(finished, "manifest_id", "left_anti")
-               .select("manifest_id").distinct().collect()]
-        if not ids:
+        earlier = spark.table(done.ident).where(F.col("batch_id") < batch_id).select("manifest_id")
+        fresh = batch.join(earlier, "manifest_id", "left_anti")
+        if fresh.isEmpty():
             return
-        fresh = batch.where(F.col("manifest_id").isin(ids))
-        quarantine(fresh).write.insertInto(held.ident)
-        run_all_manifests(store, fresh, date_col).write.insertInto(report.ident)
-        spark.createDataFrame([(i,) for i in ids], "manifest_id bigint") \
-            .write.insertInto(done.ident)
+        outcomes = ((held, quarantine(fresh)), (report, run_all_manifests(store, fresh, date_col)),
+                    (done, batch.select("manifest_id").distinct()))
+        mode = ("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        with session_conf(spark, *mode), session_conf(batch.sparkSession, *mode):  # a batch has its own session
+            for table, rows in outcomes:
+                rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.insertInto(table.ident, overwrite=True)
 
     run_until_caught_up(manifests, apply, checkpoint)
     return report.ident, done.ident, held.ident
