@@ -127,6 +127,10 @@ class KeyspaceStore:
             default_ttl=row["default_ttl"] or 0,
         )
 
+    def tables(self) -> list[TableRef]:
+        """Every registered table."""
+        return list(self._load_index().values())
+
     def resolve(self, name: str) -> TableRef | None:
         """The registered table for ``keyspace.table`` (case-insensitive), or None."""
         try:
@@ -211,23 +215,25 @@ class KeyspaceStore:
         return ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
 
     def work_table(self, name: str, schema: str, keys: Sequence[str],
-                   partition_by: Sequence[str] = ()) -> TableRef:
+                   partition_by: Sequence[str] = (), location: str | None = None) -> TableRef:
         """An unregistered keyed Spark table for job results and progress.
 
         Created empty on first use (``schema`` is Spark DDL); later calls,
         also those of later sessions on the same folder, return the existing
-        table.
+        table. With ``location``, a new table takes the rows written there.
         """
         keyspace = "_work"
         ref = TableRef(keyspace=keyspace, table=name,
                        ident=f"{_quote(self.database(keyspace))}.{_quote(name.lower())}",
                        key=tuple(keys), partition_key=tuple(keys), clustering_key=(),
                        columns=())
+        if location and self.has_storage(ref):
+            raise TableExists(f"table {name!r} already exists")
         if not self.has_storage(ref):
             self.ensure_database(keyspace)
             parts = (f"PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)}) "
                      if partition_by else "")
-            kept = self.kept_location(ref, complete=False)
+            kept = location or self.kept_location(ref, complete=False)
             self.spark.sql(
                 f"CREATE TABLE {ref.ident} ({schema}) USING parquet {parts}"
                 f"LOCATION '{kept or self.new_location(ref)}' TBLPROPERTIES ({self.table_properties(ref)})")
