@@ -18,6 +18,7 @@ from twinsync.llm.packing import pack_documents, packed_sequences, plan_places
 from twinsync.llm.page_text import extract_main_text
 from twinsync.llm.quality_model import fit_attention, score_quality
 from twinsync.llm.quality_rules import judge_quality, vocabulary_file
+from twinsync.llm.sampling import sample_by_hash
 from twinsync.llm.sharding import shard_documents
 from twinsync.llm.token_files import decode_words, encode_words, read_token_files, write_token_files
 from twinsync.llm.token_ids import WordCachedEncoder
@@ -173,3 +174,11 @@ def test_main_text_leaves_the_template_out(spark):
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(5)] + [(9, None, None), (10, "http://b.example", "<article><h1>T</h1><aside>no</aside>x\n y</article><footer>f")]
     found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{i: f"Story {i} & more\nEnd {i}" for i in range(5)}, 9: "", 10: "T\nx y"}
+
+
+def test_samples_are_the_lowest_hashes(spark):
+    rows = spark.range(500).selectExpr("if(id % 50 = 0, null, id) as doc_id", "'x' as place").repartition(7)
+    for most in (1, 40, 499, 900):
+        wanted = rows.selectExpr("doc_id", "xxhash64(doc_id) as h").orderBy("h", "doc_id").limit(most).collect()
+        assert [r["doc_id"] for r in sample_by_hash(rows, "doc_id", most).collect()] == [r["doc_id"] for r in wanted]
+    assert sample_by_hash(rows.limit(0), "doc_id", 5).collect() == []

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinsync.llm.sampling import sample_by_hash
 from twinsync.llm.token_ids import slices
 from twinsync.llm.words import PLACE_HASH, mixed
 
@@ -166,7 +167,8 @@ def train_language_models(labelled: DataFrame, most_grams: int = 100_000, calibr
     if counts.empty:
         return None
     model = fit_models(counts)
-    texts = labelled.where("lang is not null and length(text) between 200 and 20000").select("text", "lang", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(calibration_texts).toPandas()
+    fitting = labelled.where("lang is not null and length(text) between 200 and 20000").select("doc_id", "text", "lang")
+    texts = sample_by_hash(fitting, "doc_id", calibration_texts).toPandas()
     if len(texts):
         entropy, _ = model.cross_entropy(texts["text"].tolist())
         for k, lang in enumerate(model.languages):

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinsync.llm.sampling import sample_by_hash
+
 
 def neighbour_graph(unit: np.ndarray, k: int) -> np.ndarray:
     """The k nearest others of each row."""
@@ -133,7 +135,7 @@ def search(vectors: DataFrame, queries: str, k: int = 5, parts: int = 16, most_s
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sound = sound.where(F.size("embedding") == common["d"])
-    sample = np.array([r[0] for r in sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_sampled).select("embedding").collect()])
+    sample = np.array([r[0] for r in sample_by_hash(sound, "vec_id", most_sampled).select("embedding").collect()])
     parts = min(parts, max(1, len(sample) // 50))
     router = fit_router(sample, parts) if parts > 1 else Router([np.zeros((common["d"], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)], 1)
     shared = spark.sparkContext.broadcast(router)
