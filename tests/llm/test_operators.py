@@ -149,6 +149,19 @@ def test_quality_counts(spark):
     assert found[2]["base_failed"] and found[3]["n_words"] == 0
 
 
+def test_text_unlike_its_language_fails(spark):
+    """Random letters and words with symbols pass the word and repeat counts. Both are made up for the test."""
+    rng = random.Random(6)
+    words = "the of and to in that was for with his they at be this from have or by one had not but what all were when we there can an your which their said if do will each about how".split()
+    prose = [" ".join(rng.choices(words, k=rng.randint(150, 220))) for _ in range(80)]
+    letters = [" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(70)) for _ in range(4)]
+    symbols = [" ".join(w + rng.choice(["###", "$$$", "&&&"]) for w in rng.choices(words, k=90)) for _ in range(4)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + letters + symbols)], "doc_id long, text string, lang string")
+    found = judge_quality(docs, vocabulary_file()).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if not r["kept"]} == set(range(80, 88))
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(3)
     speak = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(60))

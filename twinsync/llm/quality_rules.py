@@ -2,7 +2,8 @@
 
 Text that a tokenizer's vocabulary fits badly (few characters per token, many
 byte pieces) or that repeats a few tokens (low entropy) is rarely prose. What
-is normal differs by script, so each script has its own band.
+is normal differs by language, script and length, so the bands come from the
+distribution over all documents that are alike in these.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsync.llm.staging import staged
 from twinsync.llm.token_ids import slices
 from twinsync.llm.words import split_words
 
@@ -24,26 +25,13 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 WINDOW = 5
 
 
-class Band(NamedTuple):
-    """What a text must keep to: characters per token, share of byte pieces, and bits of token entropy."""
-
-    least_chars: float
-    most_chars: float
-    most_bytes: float
-    least_entropy: float
-
-
-#: By script of most letters. Byte pieces are normal for scripts that a vocabulary leaves out.
-BANDS = {
-    "latin": Band(1.3, 12.0, 0.10, 2.5),
-    "cyrillic": Band(1.0, 12.0, 0.20, 2.5),
-    "cjk": Band(0.25, 4.0, 0.95, 2.5),
-    "other": Band(0.2, 12.0, 1.0, 2.0),
-}
 #: First and last code points of letters, by script.
 RANGES = {"latin": [(0x41, 0x24F), (0x1E00, 0x1EFF)], "cyrillic": [(0x400, 0x52F)], "cjk": [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF)]}
-#: Shorter texts say too little about entropy.
-LEAST_TOKENS = 40
+MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+#: Documents that a distribution needs; else that of a wider group is used.
+LEAST_ALIKE = 20
+#: How many interquartile ranges a measure may lie outside the quartiles.
+FENCE = 2.0
 
 
 @lru_cache(maxsize=2)
@@ -64,17 +52,15 @@ def script(text: str) -> str:
     return max(counts, key=counts.get)
 
 
-def fertility(text: str, path: str) -> tuple[float, float, float, bool]:
-    """Characters per token, share of byte pieces, token entropy in bits, and whether all lie in the script's band."""
+def fertility(text: str, path: str) -> tuple[float, float, float, int]:
+    """Characters per token, share of byte pieces, token entropy in bits, and the bit length of the number of tokens."""
     model, is_byte = pieces(path)
     ids = np.array(model.encode(text), np.int64)
     if not len(ids):
-        return 0.0, 0.0, 0.0, False
+        return 0.0, 0.0, 0.0, 0
     counts = np.bincount(ids)
     share = counts[counts > 0] / len(ids)
-    chars, in_bytes, entropy = len(text) / len(ids), float(is_byte[ids].mean()), float(-(share * np.log2(share)).sum())
-    band = BANDS[script(text)]
-    return chars, in_bytes, entropy, band.least_chars <= chars <= band.most_chars and in_bytes <= band.most_bytes and (entropy >= band.least_entropy or len(ids) < LEAST_TOKENS)
+    return len(text) / len(ids), float(is_byte[ids].mean()), float(-(share * np.log2(share)).sum()), len(ids).bit_length()
 
 
 def repeated_lines(text: str) -> int:
@@ -104,16 +90,31 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def usual_bands(measured: DataFrame) -> DataFrame:
+    """Quartiles of the measures for each `_length`, `_script` and `_lang` in `measured`.
+
+    Copies count once. Where fewer than LEAST_ALIKE documents are alike, those
+    of all languages count, then of all scripts, then all documents.
+    """
+    alike = ["_length", "_script", "_lang"]
+    groups = F.array(*[F.array(*[F.col(c).cast("string") for c in alike[:n]]).cast("array<string>") for n in (3, 2, 1, 0)])
+    distinct = measured.where("_length > 0").select(*alike, *MEASURES).distinct()
+    quartiles = distinct.withColumn("group", F.explode(groups)).groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(m, [0.25, 0.75]).alias(m) for m in MEASURES])
+    wider = distinct.select(*alike).distinct().select(*alike, F.posexplode(groups).alias("nth", "group")).join(quartiles, "group")
+    enough = wider.where((F.col("n") >= LEAST_ALIKE) | (F.size("group") == 0))
+    return enough.groupBy(*alike).agg(F.min_by(F.struct(*MEASURES), "nth").alias("_usual"))
+
+
 def judge_quality(docs: DataFrame, vocabulary: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Counts and verdict for every row of `docs` (doc_id, text), with the columns named in `carry`.
+    """Counts and verdict for every row of `docs` (doc_id, text and, if known, lang), with the columns named in `carry`.
 
     A null or empty text has no words and fails. `kept` is false where the base
-    counts fail, else it is the verdict of the script's band.
+    counts fail, or where a measure lies far outside what is usual for documents
+    of the same language, script and length.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measured = ["chars_per_token", "byte_share", "token_entropy"]
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["_size"].to_numpy(zero_copy_only=False)):
                 part = batch.slice(a, b - a)
@@ -121,13 +122,21 @@ def judge_quality(docs: DataFrame, vocabulary: str, carry: tuple[str, ...] = ())
                 counts = text_counts(part["text"]) | {"n_dup_lines": np.array([repeated_lines(t) for t in texts])}
                 failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
                 fit = list(zip(*(fertility(t, vocabulary) for t in texts)))
-                columns = [*(part[c] for c in ("doc_id", *carry)), *(pa.array(counts[n], pa.int64()) for n in names), *(pa.array(f, pa.float64()) for f in fit[:3]), pa.array(failed), pa.array(~failed & np.array(fit[3]))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *carry, *names, *measured, "base_failed", "kept"])
+                columns = [*(part[c] for c in ("doc_id", *carry)), *(pa.array(counts[n], pa.int64()) for n in names), *(pa.array(f, pa.float64()) for f in fit[:3]), pa.array(failed), pa.array(fit[3], pa.int32()), pa.array([script(t) for t in texts]), part["_lang"]]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *carry, *names, *MEASURES, "base_failed", "_length", "_script", "_lang"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *{"text", *carry}, F.coalesce(F.length("text"), F.lit(0)).alias("_size"))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *{"text", *carry}, F.coalesce(F.length("text"), F.lit(0)).alias("_size"), lang.alias("_lang"))
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
-    schema = ["doc_id long", *(f"`{c}` {kinds[c]}" for c in carry), *(f"{n} long" for n in names), *(f"{n} double" for n in measured), "base_failed boolean", "kept boolean"]
-    return rows.mapInArrow(judge, ", ".join(schema))
+    schema = ["doc_id long", *(f"`{c}` {kinds[c]}" for c in carry), *(f"{n} long" for n in names), *(f"{n} double" for n in MEASURES), "base_failed boolean", "_length int", "_script string", "_lang string"]
+    measured = staged(rows.mapInArrow(measure, ", ".join(schema)), "measured")
+
+    known = measured.join(F.broadcast(usual_bands(measured)), ["_length", "_script", "_lang"], "left")  # one row for each language, script and length
+    low, high = ({m: F.col(f"_usual.{m}")[k] for m in MEASURES} for k in (0, 1))
+    reach = {m: FENCE * (high[m] - low[m]) for m in MEASURES}
+    chars, in_bytes, entropy = MEASURES
+    usual = F.col(chars).between(low[chars] - reach[chars], high[chars] + reach[chars]) & (F.col(in_bytes) <= high[in_bytes] + reach[in_bytes]) & (F.col(entropy) >= low[entropy] - reach[entropy])
+    return known.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))).select("doc_id", *carry, *names, *MEASURES, "base_failed", "kept")
 
 
 def vocabulary_file() -> str:
