@@ -3,6 +3,9 @@
 Each stage reads what the one before it wrote: quality rules and language
 identification drop rejected documents, one document of each group of near
 copies stays, sources are mixed to their weights, and the rest is packed.
+
+Ids may be null or repeated, so the first stage numbers the rows it keeps, and
+later stages tell rows apart by `row_id`.
 """
 
 from __future__ import annotations
@@ -19,26 +22,32 @@ from twinsync.llm.quality_rules import judge_quality, vocabulary_file
 from twinsync.llm.staging import staged
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+NUMBERED = (*COLUMNS, "row_id")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` but for the doc_ids in `dropped`; rows without an id stay."""
-    return docs.select(*COLUMNS).join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+def by_row(docs: DataFrame) -> DataFrame:
+    """`docs` with `row_id` in place of the document's own id."""
+    return docs.withColumn("doc_id", F.col("row_id"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return judge_quality(docs, vocabulary_file(), carry=COLUMNS[1:]).where("kept").select(*COLUMNS)
+    """Documents that the quality rules keep, with their row ids. Write them before use: numbers hold for one evaluation."""
+    kept = judge_quality(docs, vocabulary_file(), carry=COLUMNS[1:]).where("kept")
+    return kept.select(*COLUMNS, F.monotonically_increasing_id().alias("row_id"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
-    return without(docs, staged(identify_languages(docs, train_language_models(docs)).where("rejected"), "unknown-language"))
+    known = staged(identify_languages(by_row(docs), train_language_models(docs)).where("not rejected").select(F.col("doc_id").alias("row_id")), "known-language")
+    return docs.join(known, "row_id", "left_semi").select(*NUMBERED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return without(docs, staged(near_copy_groups(docs).where("component_id != doc_id"), "near-copies"))
+    """One row of each group of near copies: the one with the smallest id, rows without an id last."""
+    groups = near_copy_groups(by_row(docs)).select(F.col("doc_id").alias("row_id"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    kept = staged(groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(first.alias("row_id")), "one-of-each")
+    return docs.join(kept, "row_id", "left_semi").select(*NUMBERED)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
