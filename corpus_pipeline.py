@@ -52,8 +52,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = mix_documents(docs).groupBy("doc_id").agg((F.sum("copies") / F.count("*")).cast("int").alias("copies"))
-    mixed = docs.select(*COLUMNS).join(taken.where("copies > 0"), "doc_id")
+    taken = staged(mix_documents(docs, carry=("row_id",)).where("copies > 0").select("row_id", F.col("copies").cast("int").alias("copies")), "taken")
+    mixed = docs.join(taken, "row_id")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from twinsync.llm.mixing import mix_documents
 from twinsync.llm.staging import staged
 
 
@@ -25,3 +26,11 @@ def test_one_row_of_each_group_of_copies_stays(spark, texts):
     rows = [(5, a), (5, a), (None, b), (None, b), (7, c), (3, c), (7, d), (None, e), (9, e)]
     kept = corpus_pipeline.drop_near_copies(spark, numbered(spark, [(i, t, "web") for i, t in rows]), "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(5, a), (0, b), (3, c), (7, d), (9, e)])
+
+
+def test_rows_with_null_or_repeated_ids_stay_in_the_mix(spark, texts):
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (4, texts[2], "a"), (4, texts[3], "b"), (4, texts[4], "b"), (6, texts[5], "b")]
+    docs = numbered(spark, rows)
+    planned = sum(r["copies"] for r in mix_documents(docs).collect())
+    mixed = [r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert len(mixed) == planned and {texts[0], texts[1]} & set(mixed)

@@ -91,13 +91,13 @@ def round_copies(cells: DataFrame, duals: DataFrame, most: int) -> DataFrame:
     return placed.select("source", "size", "n", F.col("copies").cast("long").alias("copies"))
 
 
-def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
-    """Copies of each document in the mix: doc_id, source, size (words), source_size, target, copies, taken.
+def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Copies of each document in the mix: doc_id, the columns named in `carry`, source, size (words), source_size, target, copies, taken.
 
     A document without words has size 0 and no copies. Repeated rows count one
     by one. The same rows always give the same mix.
     """
-    sizes = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    sizes = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carry, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     cells = staged(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "cells")
     targets = staged(source_targets(cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")), weights, most), "targets")
     worded = cells.where("size > 0")
@@ -106,4 +106,4 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: i
     share = copies.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "n", F.col("copies").alias("_copies"))
     found = ranked.join(share, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
     own = F.coalesce(F.floor(F.col("_copies") / F.col("n")) + (F.col("nth") < F.col("_copies") % F.col("n")).cast("long"), F.lit(0))
-    return found.withColumn("copies", own).select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return found.withColumn("copies", own).select("doc_id", *carry, "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
