@@ -172,6 +172,18 @@ def test_languages_of_unseen_texts(spark):
     assert [r["lang_pred"] for r in identify_languages(new, model).orderBy("doc_id").collect()] == ["xx", "yy", "und", "und"]
 
 
+def test_rare_languages_reject_too(spark):
+    """The last text has a rare language's letters in random order. It is made up for the test."""
+    rng = random.Random(9)
+    speak = lambda parts, n=60: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(n))
+    parts = {"xx": ["ba", "ko", "li"], "yy": ["str", "en", "üg"]}
+    rows = [(i, speak(parts[lang]), lang) for i, lang in enumerate(["xx"] * 60 + ["yy"] * 8)]
+    model = train_language_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(0, speak(parts["xx"])), (1, speak(parts["yy"])), (2, speak(list("strenüg")))], "doc_id long, text string")
+    found = identify_languages(new, model).orderBy("doc_id").collect()
+    assert [(r["lang_pred"], r["rejected"]) for r in found] == [("xx", False), ("yy", False), ("yy", True)]
+
+
 def test_quality_model_learns_from_documents(spark):
     rng = random.Random(4)
     prose = lambda: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(150))

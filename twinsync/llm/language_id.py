@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsync.llm.sampling import sample_by_hash
 from twinsync.llm.token_ids import slices
 from twinsync.llm.words import PLACE_HASH, mixed
 
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
+#: Texts that a language needs for a limit of its own.
+LEAST_TEXTS = 20
 
 
 @lru_cache(maxsize=1)
@@ -156,24 +157,42 @@ def fit_models(counts: pd.DataFrame) -> LanguageModels:
     return model
 
 
-def train_language_models(labelled: DataFrame, most_grams: int = 100_000, calibration_texts: int = 2_000) -> LanguageModels | None:
-    """Models from all of `labelled` (doc_id, text, lang); None without labelled text.
+def rejection_limits(labelled: DataFrame, model: LanguageModels) -> np.ndarray:
+    """The highest usual cross-entropy of each language, from all of its texts in `labelled`.
 
-    Each language keeps its `most_grams` most frequent runs. The limits for
-    rejection come from at most `calibration_texts` of the texts, picked by hash.
+    Languages with fewer than LEAST_TEXTS texts share the limit of all texts together.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    schema = pa.schema([("lang", pa.string()), ("entropy", pa.float64())])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {lang: k for k, lang in enumerate(shared.value.languages)}
+        for batch in batches:
+            for a, b in slices(batch["size"].to_numpy(zero_copy_only=False)):
+                part = batch.slice(a, b - a)
+                entropy, letters = shared.value.cross_entropy(part["text"].to_pylist())
+                own = np.array([place.get(lang, -1) for lang in part["lang"].to_pylist()])
+                use = (own >= 0) & (letters > 0)
+                yield pa.RecordBatch.from_arrays([part["lang"].filter(pa.array(use)), pa.array(entropy[np.arange(b - a), own][use])], schema=schema)
+
+    texts = labelled.where("text is not null and lang is not null").select("text", "lang", F.length("text").alias("size"))
+    usual = texts.mapInArrow(score, "lang string, entropy double").rollup("lang").agg(F.count("*").alias("n"), F.percentile_approx("entropy", 0.99).alias("high")).collect()
+    shared.unpersist()
+    found = {r["lang"]: r["high"] + 1.0 for r in usual if r["high"] is not None and (r["lang"] is None or r["n"] >= LEAST_TEXTS)}
+    return np.array([found.get(lang, found.get(None, np.inf)) for lang in model.languages])
+
+
+def train_language_models(labelled: DataFrame, most_grams: int = 100_000) -> LanguageModels | None:
+    """Models and limits from all of `labelled` (text, lang); None without labelled text.
+
+    Each language keeps its `most_grams` most frequent runs.
     """
     frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram"))
     counts = gram_counts(labelled).withColumn("nth", frequent).where(F.col("nth") <= most_grams).drop("nth").toPandas()
     if counts.empty:
         return None
     model = fit_models(counts)
-    fitting = labelled.where("lang is not null and length(text) between 200 and 20000").select("doc_id", "text", "lang")
-    texts = sample_by_hash(fitting, "doc_id", calibration_texts).toPandas()
-    if len(texts):
-        entropy, _ = model.cross_entropy(texts["text"].tolist())
-        for k, lang in enumerate(model.languages):
-            own = entropy[(texts["lang"] == lang).to_numpy(), k]
-            model.limits[k] = np.quantile(own, 0.99) + 1.0 if len(own) >= 20 else np.inf
+    model.limits = rejection_limits(labelled, model)
     return model
 
 
