@@ -201,6 +201,28 @@ def test_main_text_leaves_the_template_out(spark):
     assert found == {**{i: f"Story {i} & more\nEnd {i}" for i in range(5)}, 9: "", 10: "T\nx y"}
 
 
+def extracted(spark, pages):
+    rows = [(i, "http://a.example/x", html) for i, html in enumerate(pages)]
+    return [r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_content_elements_choose_among_slots(spark):
+    fixed = [f"<body><article><p>Read our terms</p><h1>Title {i}</h1><p>Story {i}</p></article></body>" for i in range(5)]
+    assert extracted(spark, fixed) == [f"Title {i}\nStory {i}" for i in range(5)]
+    assert extracted(spark, ["<body><article>Teaser</article><div>The long story of this page</div></body>"]) == ["Teaser\nThe long story of this page"]
+
+
+def test_copied_articles_are_no_template(spark):
+    pages = ["<body><div><p>One</p><p>Two</p></div></body>"] * 3 + [f"<body><div><p>Other {i}</p></div></body>" for i in range(4)]
+    assert extracted(spark, pages) == ["One\nTwo"] * 3 + [f"Other {i}" for i in range(4)]
+
+
+def test_each_layout_has_its_template(spark):
+    layouts = ["<div>{0}</div>", "<section>{0}</section>", "<div><div>{0}</div></div>", "<div><section>{0}</section></div>", "<section><div>{0}</div></section>"]
+    pages = [f"<body>{shape.format(f'<p>Menu {k}</p><p>Offers {k}</p><p>Story {k} {i}</p>')}</body>" for k, shape in enumerate(layouts) for i in range(4)]
+    assert extracted(spark, pages) == [f"Story {k} {i}" for k in range(5) for i in range(4)]
+
+
 def test_samples_are_the_lowest_hashes(spark):
     rows = spark.range(500).selectExpr("if(id % 50 = 0, null, id) as doc_id", "'x' as place").repartition(7)
     for most in (1, 40, 499, 900):

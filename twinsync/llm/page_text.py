@@ -1,10 +1,14 @@
-"""Main text of web pages, by deducing each host's template.
+"""Main text of web pages, by deducing each host's templates.
 
-Pages of one host are filled from a template. Its tokens (tag paths, and texts
-at a path) occur equally often on the same pages, so tokens that share one
-occurrence vector form a class, and large classes are the template. Classes
-nest by their tag paths. What remains are the slots; those inside content
-elements, and outside the page's furniture, hold the main text.
+Pages of one host are filled from templates. A template's tokens (tag paths, and
+texts at a path) occur equally often on the same pages, so tokens that share one
+occurrence vector form a class, and large classes are the template. What remains
+are the slots. Those outside the page's furniture hold the main text, and content
+elements choose among them.
+
+A host may have several templates, so classes are judged among the pages of one
+layout as well as over the host. Pages with equal content count once: copies of
+an article are no template.
 
 Occurrence vectors are compared by a hash that Spark sums up by host and token,
 so a host may hold any share of the pages.
@@ -15,12 +19,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsync.llm.staging import staged
 from twinsync.llm.token_ids import slices
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -36,6 +42,8 @@ CONTENT = frozenset(("article", "main"))
 CLOSES = {"p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p")}
 #: Where the search for an element to close ends.
 SCOPES = frozenset("article main section div table ul ol dl body blockquote nav aside header footer form".split())
+#: Elements that lay out a page.
+LAYOUT = frozenset("html body div section nav header footer aside form".split())
 SPACES = re.compile(r"\s+")
 
 
@@ -98,62 +106,79 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     yield from flush()
 
 
-def main_text(html: str | None, template: frozenset[str]) -> str:
-    """The page's main blocks, one a line. `template` has the host's fixed texts as path and text."""
-    found = [(path, text, content) for path, text, furniture, content in blocks(html or "") if not furniture]
-    if any(content for _, _, content in found):
-        return "\n".join(text for _, text, content in found if content)
-    return "\n".join(text for path, text, _ in found if f"{path}\t{text}" not in template)
+def key(*parts: str) -> int:
+    return int.from_bytes(blake2b("\t".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def layout_path(path: str) -> str:
+    """The part of a tag path that belongs to the page's layout: up to its first content or text element."""
+    tags = path.split("/")
+    return "/".join(tags[: next((k + (t in CONTENT) for k, t in enumerate(tags) if t not in LAYOUT), len(tags))])
 
 
 def host_of(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.3, least_class: int = 2) -> DataFrame:
-    """host and its template's texts, from tokens of all `pages` (page_id, host, html).
-
-    A class is valid if it has `least_class` tokens on at least `least_pages`
-    pages and `least_share` of the host's pages. The share bounds the template
-    by the size of a page, whatever the host's size.
-    """
-    schema = pa.schema([("host", pa.string()), ("page_id", pa.int64()), ("token", pa.string()), ("times", pa.int32())])
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Blocks outside the furniture, how often each token occurs, and keys of the layout and the content, for every page."""
+    names = ["layout", "content", "texts", "keys", "marked", "tokens", "times"]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int32())]
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["size"].to_numpy(zero_copy_only=False)):
+                part = batch.slice(a, b - a)
                 rows = []
-                for host, page, html in zip(*(batch[c].slice(a, b - a).to_pylist() for c in ("host", "page_id", "html"))):
-                    seen = Counter([""])
-                    for path, text, furniture, content in blocks(html or ""):
-                        if not furniture and not content:
-                            seen.update((path, f"{path}\t{text}"))
-                    rows += [(host, page, token, n) for token, n in seen.items()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    found = pages.select("host", "page_id", "html", "size").mapInArrow(tokens, "host string, page_id long, token string, times int")
-    vectors = found.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"))
-    sizes = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"))  # every page has the empty token once
-    common = vectors.join(sizes, "host").where((F.col("pages") >= least_pages) & (F.col("pages") >= least_share * F.col("all_pages")))
-    classes = common.groupBy("host", "vector", "pages").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least_class)
-    return classes.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list(F.expr("filter(tokens, t -> instr(t, '\t') > 0)")))).alias("template"))
+                for html in part["html"].to_pylist():
+                    found = list(blocks(html or ""))
+                    paths = {path: key(path) for path, *_ in found}
+                    layout = key(*sorted({layout_path(path) for path in paths}))
+                    kept = [(path, text, content) for path, text, furniture, content in found if not furniture]
+                    keys = [key(path, text) for path, text, _ in kept]
+                    seen = Counter([0, *keys, *(paths[path] for path, _, _ in kept)])  # every page has the token 0 once
+                    rows.append((layout, key(*map(str, keys)), [text for _, text, _ in kept], keys, [content for _, _, content in kept], list(seen), list(seen.values())))
+                yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], part["host"], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=["page_id", "url", "host", *names])
+
+    return pages.mapInArrow(parse, "page_id long, url string, host string, layout long, content long, texts array<string>, keys array<long>, marked array<boolean>, tokens array<long>, times array<int>")
+
+
+def page_templates(parsed: DataFrame, least_pages: int = 3, least_share: float = 0.3, least_class: int = 2) -> DataFrame:
+    """host, layout and `template`, the keys of the fixed texts, from all `parsed` pages.
+
+    A class is valid if it has `least_class` tokens on at least `least_pages`
+    pages with different content, and on `least_share` of the pages of the
+    layout or of the host. The share bounds a template by the size of a page.
+    """
+    different = parsed.select("host", "layout", "content", F.arrays_zip("tokens", "times").alias("seen")).dropDuplicates(["host", "content"])
+    seen = different.select("host", "layout", "content", F.explode("seen").alias("seen")).select("host", "layout", "content", "seen.*")
+    by_layout = staged(seen.groupBy("host", "layout", F.col("tokens").alias("token")).agg(F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count("*").alias("pages")), "tokens")
+    by_host = by_layout.groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+
+    def valid(vectors: DataFrame, group: list[str], name: str) -> DataFrame:
+        sizes = vectors.where("token = 0").select(*group, F.col("pages").alias("all_pages"))
+        common = vectors.where(F.col("pages") >= least_pages).join(sizes, group).where(F.col("pages") >= least_share * F.col("all_pages"))
+        classes = common.groupBy(*group, "vector", "pages").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least_class)
+        return classes.groupBy(*group).agg(F.flatten(F.collect_list("tokens")).alias(name))
+
+    none = F.array().cast("array<long>")
+    known = by_layout.where("token = 0").select("host", "layout").join(valid(by_layout, ["host", "layout"], "own"), ["host", "layout"], "left").join(valid(by_host, ["host"], "common"), "host", "left")
+    return known.select("host", "layout", F.array_union(F.coalesce("own", none), F.coalesce("common", none)).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of `pages` (page_id, url, html).
 
     A null or empty page has an empty text. Pages without a readable host form
-    one host. Where a page marks its content (article, main), all of that but
-    furniture is kept, also what repeats on other pages.
+    one host. Content elements (article, main) that hold at least half of the
+    text in the slots are the main text; else all slots are, as with pages that
+    mark only teasers.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"), F.coalesce(F.length("html"), F.lit(0)).alias("size"))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch["size"].to_numpy(zero_copy_only=False)):
-                part = batch.slice(a, b - a)
-                texts = [main_text(html, frozenset(template or ())) for html, template in zip(part["html"].to_pylist(), part["template"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
-
-    known = rows.join(host_templates(rows).where("size(template) > 0"), "host", "left")
-    return known.select("page_id", "url", "html", "template", "size").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    parsed = staged(parsed_pages(rows), "parsed-pages")
+    known = parsed.join(page_templates(parsed).where("size(template) > 0"), ["host", "layout"], "left")
+    blocks_of = F.arrays_zip("texts", "keys", "marked")
+    slots = known.select("page_id", "url", F.when(F.col("template").isNull(), blocks_of).otherwise(F.filter(blocks_of, lambda b: ~F.array_contains(F.col("template"), b["keys"]))).alias("slots"))
+    texts = slots.select("page_id", "url", F.array_join("slots.texts", "\n").alias("all"), F.array_join(F.filter("slots", lambda b: b["marked"])["texts"], "\n").alias("marked"))
+    text = F.when(2 * F.length("marked") >= F.length("all"), F.col("marked")).otherwise(F.col("all"))
+    return texts.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
