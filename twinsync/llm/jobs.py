@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsync.llm.fill_in_middle import rearrange_documents
 from twinsync.llm.language_id import fold_of, identify_languages, train_language_models
+from twinsync.llm.lexical_search import search_text
 from twinsync.llm.mixing import mix_documents
 from twinsync.llm.near_copies import near_copy_groups
 from twinsync.llm.neighbours import search
@@ -16,6 +18,7 @@ from twinsync.llm.page_text import extract_main_text
 from twinsync.llm.quality_model import score_quality, train_quality_model
 from twinsync.llm.quality_rules import judge_quality, vocabulary_file
 from twinsync.llm.sharding import shard_documents
+from twinsync.llm.token_counts import count_tokens
 from twinsync.llm.token_files import read_token_files, write_token_files
 from twinsync.sources.workspace import fresh_workspace
 
@@ -85,3 +88,18 @@ def score_all_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_all_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(table(spark, folder, "pages"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_text(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=50)
+
+
+def count_all_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than a sequence of 1,024 ids."""
+    return count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def rearrange_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle output and of the text restored from it."""
+    return rearrange_documents(table(spark, folder, "documents"), seed=42, percent=50, spm_percent=80, with_text=False)
