@@ -196,8 +196,8 @@ def train_language_models(labelled: DataFrame, most_grams: int = 100_000) -> Lan
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModels | None) -> DataFrame:
-    """doc_id, lang_pred, score, cross_entropy and rejected for every row of `docs` (doc_id, text).
+def identify_languages(docs: DataFrame, model: LanguageModels | None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, lang_pred, score, cross_entropy and rejected for every row of `docs` (doc_id, text), with the columns named in `carry`.
 
     A text without letters (null and empty ones too), or any text without a
     model, is `und` with score 0 and rejected.
@@ -208,7 +208,7 @@ def identify_languages(docs: DataFrame, model: LanguageModels | None) -> DataFra
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for a, b in slices(batch["size"].to_numpy(zero_copy_only=False)):
+            for a, b in slices(batch["_size"].to_numpy(zero_copy_only=False)):
                 part = batch.slice(a, b - a)
                 if model is None:
                     columns = [part["doc_id"], [UNKNOWN] * (b - a), [0.0] * (b - a), [None] * (b - a), [True] * (b - a)]
@@ -219,10 +219,12 @@ def identify_languages(docs: DataFrame, model: LanguageModels | None) -> DataFra
                     chance = 1 / np.exp((least[:, None] - entropy) * np.minimum(letters, 50)[:, None]).sum(1)
                     named = letters > 0
                     columns = [part["doc_id"], np.where(named, np.array(model.languages, object)[best], UNKNOWN), np.where(named, chance, 0.0), least, ~named | (least > model.limits[best])]
-                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                found = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)]
+                yield pa.RecordBatch.from_arrays([*found, *(part[c] for c in carry)], names=[*schema.names, *carry])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.length("text"), F.lit(0)).alias("size"))
-    return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *{"text", *carry}, F.coalesce(F.length("text"), F.lit(0)).alias("_size"))
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
+    return texts.mapInArrow(identify, ", ".join(["doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean", *(f"`{c}` {kinds[c]}" for c in carry)]))
 
 
 def fold_of(doc_id: Column | str, folds: int) -> Column:

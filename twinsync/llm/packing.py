@@ -53,6 +53,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep
                         raw = ids[4 * a : 4 * b]
                         rows.append((doc, k, a, b - a, zlib.crc32(raw), *([np.frombuffer(raw, "<i4")] * keep_ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        encoder(tokenizer).forget()  # workers live on, and later steps need the memory
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.length("text"), F.lit(0)).alias("size"))
     return texts.mapInArrow(cut, PIECES + ", ids array<int>" * keep_ids)

@@ -27,6 +27,7 @@ WINDOW = 5
 
 #: First and last code points of letters, by script.
 RANGES = {"latin": [(0x41, 0x24F), (0x1E00, 0x1EFF)], "cyrillic": [(0x400, 0x52F)], "cjk": [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF)]}
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 #: Documents that a distribution needs; else that of a wider group is used.
 LEAST_ALIKE = 20
@@ -105,14 +106,8 @@ def usual_bands(measured: DataFrame) -> DataFrame:
     return enough.groupBy(*alike).agg(F.min_by(F.struct(*MEASURES), "nth").alias("_usual"))
 
 
-def judge_quality(docs: DataFrame, vocabulary: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Counts and verdict for every row of `docs` (doc_id, text and, if known, lang), with the columns named in `carry`.
-
-    A null or empty text has no words and fails. `kept` is false where the base
-    counts fail, or where a measure lies far outside what is usual for documents
-    of the same language, script and length.
-    """
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+def measured_texts(docs: DataFrame, vocabulary: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and measures of every row of `docs`, what it is alike to, and the columns named in `carry`."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,21 +117,32 @@ def judge_quality(docs: DataFrame, vocabulary: str, carry: tuple[str, ...] = ())
                 counts = text_counts(part["text"]) | {"n_dup_lines": np.array([repeated_lines(t) for t in texts])}
                 failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
                 fit = list(zip(*(fertility(t, vocabulary) for t in texts)))
-                columns = [*(part[c] for c in ("doc_id", *carry)), *(pa.array(counts[n], pa.int64()) for n in names), *(pa.array(f, pa.float64()) for f in fit[:3]), pa.array(failed), pa.array(fit[3], pa.int32()), pa.array([script(t) for t in texts]), part["_lang"]]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *carry, *names, *MEASURES, "base_failed", "_length", "_script", "_lang"])
+                columns = [*(part[c] for c in ("doc_id", *carry)), *(pa.array(counts[n], pa.int64()) for n in COUNTS), *(pa.array(f, pa.float64()) for f in fit[:3]), pa.array(failed), pa.array(fit[3], pa.int32()), pa.array([script(t) for t in texts]), part["_lang"]]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *carry, *COUNTS, *MEASURES, "base_failed", "_length", "_script", "_lang"])
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *{"text", *carry}, F.coalesce(F.length("text"), F.lit(0)).alias("_size"), lang.alias("_lang"))
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
-    schema = ["doc_id long", *(f"`{c}` {kinds[c]}" for c in carry), *(f"{n} long" for n in names), *(f"{n} double" for n in MEASURES), "base_failed boolean", "_length int", "_script string", "_lang string"]
-    measured = staged(rows.mapInArrow(measure, ", ".join(schema)), "measured")
+    schema = ["doc_id long", *(f"`{c}` {kinds[c]}" for c in carry), *(f"{n} long" for n in COUNTS), *(f"{n} double" for n in MEASURES), "base_failed boolean", "_length int", "_script string", "_lang string"]
+    return rows.mapInArrow(measure, ", ".join(schema))
+
 
-    known = measured.join(F.broadcast(usual_bands(measured)), ["_length", "_script", "_lang"], "left")  # one row for each language, script and length
+def judge_quality(docs: DataFrame, vocabulary: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and verdict for every row of `docs` (doc_id, text and, if known, lang), with the columns named in `carry`.
+
+    A null or empty text has no words and fails. `kept` is false where the base
+    counts fail, or where a measure lies far outside what is usual for documents
+    of the same language, script and length. Texts are read again for `carry`,
+    so that no second copy of them is written.
+    """
+    measured = staged(measured_texts(docs, vocabulary), "measured")
+    rows = measured_texts(docs, vocabulary, carry) if carry else measured
+    known = rows.join(F.broadcast(usual_bands(measured)), ["_length", "_script", "_lang"], "left")  # one row for each language, script and length
     low, high = ({m: F.col(f"_usual.{m}")[k] for m in MEASURES} for k in (0, 1))
     reach = {m: FENCE * (high[m] - low[m]) for m in MEASURES}
     chars, in_bytes, entropy = MEASURES
     usual = F.col(chars).between(low[chars] - reach[chars], high[chars] + reach[chars]) & (F.col(in_bytes) <= high[in_bytes] + reach[in_bytes]) & (F.col(entropy) >= low[entropy] - reach[entropy])
-    return known.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))).select("doc_id", *carry, *names, *MEASURES, "base_failed", "kept")
+    return known.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))).select("doc_id", *carry, *COUNTS, *MEASURES, "base_failed", "kept")
 
 
 def vocabulary_file() -> str:

@@ -87,10 +87,14 @@ class WordCachedEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def forget(self) -> None:
+        """Free the memory of the words that are known."""
+        self._words = KnownWords(self._word)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed uint32; a null text has none."""
         if self._words.characters > CACHED_CHARACTERS or len(self._words) > CACHED_WORDS:
-            self._words = KnownWords(self._word)
+            self.forget()
         out, known = [], self._words.__getitem__
         for text in texts:
             if text and not WIDE_SPACE.search(text) and not any(s in text for s in self._special):
