@@ -38,8 +38,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
-    known = staged(identify_languages(by_row(docs), train_language_models(docs)).where("not rejected").select(F.col("doc_id").alias("row_id")), "known-language")
-    return docs.join(known, "row_id", "left_semi").select(*NUMBERED)
+    return identify_languages(docs, train_language_models(docs), carry=NUMBERED[1:]).where("not rejected").select(*NUMBERED)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +46,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_copy_groups(by_row(docs)).select(F.col("doc_id").alias("row_id"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
     kept = staged(groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(first.alias("row_id")), "one-of-each")
-    return docs.join(kept, "row_id", "left_semi").select(*NUMBERED)
+    return docs.join(kept.hint("merge"), "row_id", "left_semi").select(*NUMBERED)  # both sides grow with the documents
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
     taken = staged(mix_documents(docs, carry=("row_id",)).where("copies > 0").select("row_id", F.col("copies").cast("int").alias("copies")), "taken")
-    mixed = docs.join(taken, "row_id")
+    mixed = docs.join(taken.hint("merge"), "row_id")  # both sides grow with the documents
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)
 
 
