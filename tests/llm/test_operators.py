@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from twinsync.llm.language_id import identify_languages, train_language_models
+from twinsync.llm.language_id import grams, identify_languages, slot, train_language_models
 from twinsync.llm.mixing import mix_documents
 from twinsync.llm.near_copies import near_copy_groups
 from twinsync.llm.neighbours import search
@@ -184,6 +184,27 @@ def test_rare_languages_reject_too(spark):
     assert [(r["lang_pred"], r["rejected"]) for r in found] == [("xx", False), ("yy", False), ("yy", True)]
 
 
+def test_models_keep_every_run(spark):
+    """A large alphabet: every third letter run is new, far over 100,000 in all. The letters are made up into a text for the test."""
+    rng = random.Random(10)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150_000))
+    model = train_language_models(spark.createDataFrame([(text, "zz"), ("plain words " * 20, "en")], "text string, lang string"))
+    rows, _, _ = grams([text])
+    assert len(np.unique(slot(rows))) > 140_000
+    slots, values = model.grams[-1]
+    assert np.isin(slot(rows), slots).all() and np.isfinite(values[np.searchsorted(slots, slot(rows)), 1]).all()
+
+
+def test_chances_add_up_to_one(spark):
+    """After any context, all characters together have the whole chance that shorter orders leave them."""
+    model = train_language_models(spark.createDataFrame([("abacab cabba ab", "xx"), ("ba ab", "xx")], "text string, lang string"))
+    letters = "abc "
+    for context in ("  a", " ab", "aba", "cab"):
+        rows = np.array([[ord(c) for c in context + last] for last in letters], np.uint32)
+        seen = np.exp(model.log_probability(rows)[:, 0])
+        assert 0.9 < seen.sum() <= 1.0001
+
+
 def test_quality_model_learns_from_documents(spark):
     rng = random.Random(4)
     prose = lambda: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(150))

@@ -14,14 +14,19 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsync.llm.staging import staged
 from twinsync.llm.token_ids import slices
 from twinsync.llm.words import PLACE_HASH, mixed
 
 ORDER = 4
 DISCOUNT = 0.75
+#: Log probability of a character that a language never showed.
+UNSEEN = -np.log(300.0)
+#: Runs lie in as many slots as these bits count, whatever their number.
+SLOT_BITS = 22
 UNKNOWN = "und"
 #: Texts that a language needs for a limit of its own.
 LEAST_TEXTS = 20
@@ -69,9 +74,17 @@ def key(rows: np.ndarray) -> np.ndarray:
     return mixed(total)
 
 
+def slot(rows: np.ndarray) -> np.ndarray:
+    """The place of each row of characters in the models: the top bits of its hash."""
+    return (key(rows) >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
+
+
 @dataclass
 class LanguageModels:
-    """Log probabilities of all languages by order, in arrays sorted by hash, and the weights of shorter orders after each context."""
+    """By order, sorted slots with log probabilities of runs, and with log weights of shorter orders after each context.
+
+    There is one column per language; a run that a language never showed is NaN there.
+    """
 
     languages: list[str]
     grams: list[tuple[np.ndarray, np.ndarray]]
@@ -79,20 +92,22 @@ class LanguageModels:
     limits: np.ndarray
 
     @staticmethod
-    def look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table[0], hashes), len(table[0]) - 1)
-        return at, table[0][at] == hashes
+    def look_up(table: tuple[np.ndarray, np.ndarray], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of each slot that `table` has, and which slots those are."""
+        at = np.minimum(np.searchsorted(table[0], slots), len(table[0]) - 1)
+        known = table[0][at] == slots
+        return table[1][at[known]], known
 
-    def log_probability(self, rows: np.ndarray, order: int = ORDER) -> np.ndarray:
+    def log_probability(self, rows: np.ndarray) -> np.ndarray:
         """Of each row's last character after the others, by language."""
-        out = np.full((len(rows), len(self.languages)), -np.log(300.0))  # unseen letters
-        for k in range(1, min(order, len(self.grams)) + 1):
-            last = rows[:, rows.shape[1] - k :]
+        out = np.full((len(rows), len(self.languages)), UNSEEN)
+        for k in range(1, ORDER + 1):
+            last = rows[:, ORDER - k :]
             if k > 1:
-                at, known = self.look_up(self.contexts[k - 2], key(last[:, :-1]))
-                out[known] += self.contexts[k - 2][1][at[known]]
-            at, known = self.look_up(self.grams[k - 1], key(last))
-            out[known] = self.grams[k - 1][1][at[known]]
+                weights, known = self.look_up(self.contexts[k - 2], slot(last[:, :-1]))
+                out[known] += np.nan_to_num(weights)
+            own, known = self.look_up(self.grams[k - 1], slot(last))
+            out[known] = np.where(np.isnan(own), out[known], own)
         return out
 
     def cross_entropy(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,30 +146,61 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_models(counts: pd.DataFrame) -> LanguageModels:
-    """Kneser-Ney estimates from counts of the longest runs (lang, gram, n)."""
-    languages = sorted(counts["lang"].unique())
-    model = LanguageModels(languages, [], [], np.full(len(languages), np.inf))
+def run_chances(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney estimates from counts of the longest runs (lang, gram, n), as lang, size, is_context, run and value.
+
+    A run's value is the log probability of its last character, a context's the
+    log weight of the shorter order after it.
+    """
     by_order = {ORDER: counts}
     for k in range(ORDER - 1, 0, -1):  # shorter runs count the different characters before them
-        longer = by_order[k + 1]
-        by_order[k] = longer.assign(gram=longer["gram"].str[1:]).groupby(["lang", "gram"], as_index=False).agg(n=("n", "size"))
+        by_order[k] = by_order[k + 1].groupBy("lang", F.substring("gram", 2, k).alias("gram")).agg(F.count("*").alias("n"))
+    found, shorter = None, None
     for k in range(1, ORDER + 1):
-        table = by_order[k].pivot(index="gram", columns="lang", values="n").reindex(columns=languages).fillna(0)
-        names = table.index.to_series()
-        rows = np.array([[ord(c) for c in g] for g in names], np.uint32).reshape(-1, k)
-        n = table.to_numpy()
-        after = table.groupby(names.str[:-1].to_numpy())
-        total, kinds = after.transform("sum").to_numpy(), after.transform(lambda x: (x > 0).sum()).to_numpy()
-        shorter = np.exp(model.log_probability(rows, k - 1)) if k > 1 else np.full(n.shape, 1 / 300)
-        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        chance = np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1) + weight * shorter
-        order = np.argsort(hashes := key(rows))
+        runs = by_order[k].withColumn("context", F.substring("gram", 1, k - 1) if k > 1 else F.lit(""))
+        after = runs.groupBy("lang", "context").agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("weight"))
+        runs = runs.join(after, ["lang", "context"])
+        runs = runs.withColumn("gram_end", F.substring("gram", 2, k - 1)).join(shorter, ["lang", "gram_end"]) if k > 1 else runs.withColumn("rest", F.lit(float(np.exp(UNSEEN))))
+        chance = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total") + F.col("weight") * F.col("rest")
+        runs = staged(runs.select("lang", "gram", chance.alias("chance")), "chances")
+        shorter = runs.select("lang", F.col("gram").alias("gram_end"), F.col("chance").alias("rest"))
+        both = runs.select("lang", F.lit(k).alias("size"), F.lit(False).alias("is_context"), F.col("gram").alias("run"), F.log("chance").alias("value"))
         if k > 1:
-            contexts, first = np.unique(key(rows[:, :-1]), return_index=True)
-            model.contexts.append((contexts, np.log(weight[first])))
-        model.grams.append((hashes[order], np.log(chance[order])))
-    return model
+            both = both.union(after.select("lang", F.lit(k - 1), F.lit(True), "context", F.log("weight")))
+        found = both if found is None else found.union(both)
+    return found
+
+
+def fit_models(counts: DataFrame) -> LanguageModels | None:
+    """Models of all runs in `counts`; None if there are none.
+
+    Every run has a place in the models. Their size is bounded by the slots;
+    runs that share a slot share the mean of their values.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = np.zeros(batch.num_rows, np.int64)
+            for size in range(1, ORDER + 1):
+                mine = batch["size"].to_numpy() == size
+                runs = "".join(batch["run"].filter(pa.array(mine)).to_pylist())
+                slots[mine] = slot(np.frombuffer(runs.encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, size))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("lang", "size", "is_context", "value")), pa.array(slots)], names=["lang", "size", "is_context", "value", "slot"])
+
+    placed = run_chances(counts).mapInArrow(place, "lang string, size int, is_context boolean, value double, slot long")
+    rows = placed.groupBy("lang", "size", "is_context", "slot").agg(F.avg("value").cast("float").alias("value")).toPandas()  # at most one row per language, order and slot
+    if rows.empty:
+        return None
+    languages = sorted(rows["lang"].unique())
+
+    def table(size: int, is_context: bool) -> tuple[np.ndarray, np.ndarray]:
+        own = rows[(rows["size"] == size) & (rows["is_context"] == is_context)]
+        slots, at = np.unique(own["slot"].to_numpy(np.uint32), return_inverse=True)
+        values = np.full((len(slots), len(languages)), np.nan, np.float32)
+        values[at, np.searchsorted(languages, own["lang"])] = own["value"]
+        return slots, values
+
+    return LanguageModels(languages, [table(k, False) for k in range(1, ORDER + 1)], [table(k, True) for k in range(1, ORDER)], np.full(len(languages), np.inf))
 
 
 def rejection_limits(labelled: DataFrame, model: LanguageModels) -> np.ndarray:
@@ -182,17 +228,11 @@ def rejection_limits(labelled: DataFrame, model: LanguageModels) -> np.ndarray:
     return np.array([found.get(lang, found.get(None, np.inf)) for lang in model.languages])
 
 
-def train_language_models(labelled: DataFrame, most_grams: int = 100_000) -> LanguageModels | None:
-    """Models and limits from all of `labelled` (text, lang); None without labelled text.
-
-    Each language keeps its `most_grams` most frequent runs.
-    """
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram"))
-    counts = gram_counts(labelled).withColumn("nth", frequent).where(F.col("nth") <= most_grams).drop("nth").toPandas()
-    if counts.empty:
-        return None
-    model = fit_models(counts)
-    model.limits = rejection_limits(labelled, model)
+def train_language_models(labelled: DataFrame) -> LanguageModels | None:
+    """Models and limits from all of `labelled` (text, lang); None without labelled text."""
+    model = fit_models(staged(gram_counts(labelled), "runs"))
+    if model:
+        model.limits = rejection_limits(labelled, model)
     return model
 
 
@@ -202,7 +242,7 @@ def identify_languages(docs: DataFrame, model: LanguageModels | None, carry: tup
     A text without letters (null and empty ones too), or any text without a
     model, is `und` with score 0 and rejected.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by `most_grams`
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the slots
     schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()), ("cross_entropy", pa.float64()), ("rejected", pa.bool_())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
