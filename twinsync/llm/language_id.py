@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsync.llm.staging import staged
@@ -158,15 +158,15 @@ def run_chances(counts: DataFrame) -> DataFrame:
     found, shorter = None, None
     for k in range(1, ORDER + 1):
         runs = by_order[k].withColumn("context", F.substring("gram", 1, k - 1) if k > 1 else F.lit(""))
-        after = runs.groupBy("lang", "context").agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("weight"))
-        runs = runs.join(after, ["lang", "context"])
+        after = Window.partitionBy("lang", "context")  # at most one row per character
+        runs = runs.withColumn("total", F.sum("n").over(after)).withColumn("weight", DISCOUNT * F.count("*").over(after) / F.col("total"))
         runs = runs.withColumn("gram_end", F.substring("gram", 2, k - 1)).join(shorter, ["lang", "gram_end"]) if k > 1 else runs.withColumn("rest", F.lit(float(np.exp(UNSEEN))))
         chance = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total") + F.col("weight") * F.col("rest")
-        runs = staged(runs.select("lang", "gram", chance.alias("chance")), "chances")
+        runs = staged(runs.select("lang", "gram", "context", "weight", chance.alias("chance")), "chances")
         shorter = runs.select("lang", F.col("gram").alias("gram_end"), F.col("chance").alias("rest"))
         both = runs.select("lang", F.lit(k).alias("size"), F.lit(False).alias("is_context"), F.col("gram").alias("run"), F.log("chance").alias("value"))
         if k > 1:
-            both = both.union(after.select("lang", F.lit(k - 1), F.lit(True), "context", F.log("weight")))
+            both = both.union(runs.select("lang", F.lit(k - 1), F.lit(True), "context", F.log("weight")).distinct())
         found = both if found is None else found.union(both)
     return found
 
