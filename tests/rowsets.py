@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = ("trade_pnl", "trade_pnl_copy", "invoice_ledger", "table_catalog", "copy_manifests",
-          "copy_run_log", "compare_requests")
+          "copy_run_log", "compare_requests", "trade_mark", "trade_mark_copy")
 
 
 def norm(v):

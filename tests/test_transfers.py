@@ -14,6 +14,7 @@ from tests.test_operators import orders as orders_fixture
 from tests.test_operators import store as store_fixture
 from twinsync.jobs import pnl_sql, transfers, transfers_sql
 from twinsync.operators.clone import clone_table
+from twinsync.operators.digests import compare_by_digests, differing_ranges
 from twinsync.operators.latest import merge_cells, upsert_last_written
 from twinsync.plans.keyspace import clone_keyspace
 from twinsync.plans.migration import migrate_folder
@@ -27,6 +28,10 @@ CASES = {
     "repair": (transfers.repair_pnl_copy, transfers_sql.REPAIRED_PNL_COPY_SQL),
     "keyspace": (transfers.clone_pnl_keyspace, transfers_sql.CLONED_KEYSPACE_SQL),
     "by_trade": (transfers.last_row_of_each_trade, transfers_sql.LAST_ROW_OF_EACH_TRADE_SQL),
+    "lines": (transfers.copy_invoice_lines, transfers_sql.INVOICE_LINES_SQL),
+    "marks": (transfers.copy_marks_with_write_times, transfers_sql.MARKS_AFTER_COPY_SQL),
+    "digests": (transfers.differing_pnl_keys, transfers_sql.DIFFERING_PNL_KEYS_SQL),
+    "causes": (transfers.explain_pnl_difference, transfers_sql.PNL_DIFFERENCE_SQL),
     "text": (transfers.reload_pnl_from_text, pnl_sql.ALL_PNL_ROWS_SQL),
 }
 
@@ -63,11 +68,13 @@ def test_batches_may_come_in_any_order(store, orders):
 
 def test_the_cell_written_later_wins(spark):
     schema = "id int, a struct<value:string,write_time:bigint,ttl:int>"
-    sent = [(1, ("new", 2, 5)), (2, ("old", 1, None)), (3, None), (4, ("b", 1, None)), (5, ("x", 1, 9)), (6, ("only", 1, 1)), (7, None)]
-    held = [(1, ("old", 1, None)), (2, ("new", 2, 7)), (3, ("kept", 1, 3)), (4, ("a", 1, None)), (5, ("z", 1, None)), (7, None)]
+    sent = [(1, ("new", 2, 5)), (2, ("old", 1, None)), (3, None), (4, ("b", 1, None)), (5, ("x", 1, 9)), (6, ("only", 1, 1)), (7, None),
+            (8, ("x", 1, 9)), (9, (None, 5, None)), (10, ("x", None, 1))]
+    held = [(1, ("old", 1, None)), (2, ("new", 2, 7)), (3, ("kept", 1, 3)), (4, ("a", 1, None)), (5, ("z", 1, 3)), (7, None), (8, ("x", 1, None)), (9, ("y", 1, 2)), (10, (None, 9, None))]
     merged = merge_cells(spark.createDataFrame(sent, schema), spark.createDataFrame(held, schema), ["id"])
     assert {r["id"]: r["a"] and tuple(r["a"]) for r in merged.collect()} == {
-        1: ("new", 2, 5), 2: ("new", 2, 7), 3: ("kept", 1, 3), 4: ("b", 1, None), 5: ("x", 1, 9), 6: ("only", 1, 1), 7: None}
+        1: ("new", 2, 5), 2: ("new", 2, 7), 3: ("kept", 1, 3), 4: ("b", 1, None), 5: ("z", 1, 3), 6: ("only", 1, 1), 7: None,
+        8: ("x", 1, None), 9: ("y", 1, 2), 10: None}
 
 
 ODD_SCHEMA = "t string, l array<string>, s struct<x:double,y:string>, d decimal(20,2), f double, w timestamp, b boolean"
@@ -121,3 +128,18 @@ def test_a_folder_of_manifests_is_migrated(store, tmp_path):
     assert {r["status"]: r["count"] for r in recorded} == {"SUCCESS": 3, "FAILED": 2, "SKIPPED": 1, "INVALID": 2}
     with pytest.raises(FileNotFoundError):
         migrate_folder(store, str(tmp_path / "missing"), "shop")
+
+
+def test_digests_open_only_what_differs(spark):
+    """Nulls that change places, in a row or in a list, are differences too."""
+    schema = "day int, id int, a int, b int, l array<int>"
+    left = [(day, i, i, None, [1, None]) for day in range(4) for i in range(20)]
+    right = [r for r in left if r[:2] != (1, 3)] + [(3, 99, 1, 1, None)]
+    right[right.index((0, 5, 5, None, [1, None]))] = (0, 5, None, 5, [1, None])
+    right[right.index((0, 6, 6, None, [1, None]))] = (0, 6, 6, None, [None, 1])
+    tables = [spark.createDataFrame(rows, schema) for rows in (left, right)]
+    found = {tuple(r) for r in compare_by_digests(*tables, ["day", "id"], "day", ranges=8).collect()}
+    assert found == {(0, 5, "CHANGED"), (0, 6, "CHANGED"), (1, 3, "MISSING"), (3, 99, "EXTRA")}
+    opened = differing_ranges(*tables, ["day", "id"], "day", 8).collect()
+    assert len(opened) <= 4 and {r["day"] for r in opened} == {0, 1, 3}
+    assert compare_by_digests(tables[0], tables[0], ["day", "id"], "day").count() == 0

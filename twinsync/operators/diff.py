@@ -71,6 +71,34 @@ def row_diff_summary(origin: DataFrame, copy: DataFrame, keys: Sequence[str],
     )
 
 
+def explain_difference(origin: DataFrame, copy: DataFrame, keys: Sequence[str], amount: str,
+                       by: Sequence[str], label: str = "pnl") -> DataFrame:
+    """By how much the sums of ``amount`` differ for each ``by`` group of either table, split by cause.
+
+    An amount counts in its own row's group, and a null as 0. ``missing`` comes
+    from keys that the copy lacks, ``removed`` from keys that the origin lacks,
+    and ``restated`` from all others; together they are ``difference``.
+    """
+    groups = [c for c in by if c not in keys]
+    sides = [df.select(*keys, F.struct(*groups, F.coalesce(amount, F.lit(0)).alias("amount")).alias(name))
+             for df, name in ((origin, "_o"), (copy, "_c"))]
+    joined = sides[0].join(sides[1], list(keys), "full_outer")
+    zero, o, c = F.lit(0).cast("decimal(28,2)"), F.col("_o.amount").cast("decimal(28,2)"), F.col("_c.amount").cast("decimal(28,2)")
+    alone_o, alone_c = F.col("_c").isNull(), F.col("_o").isNull()
+
+    def part(side: str, *amounts: Column) -> Column:
+        names = (f"origin_{label}", f"copy_{label}", "missing", "removed", "restated")
+        return F.when(F.col(side).isNotNull(), F.struct(
+            *[F.col(f"{side}.{g}").alias(g) for g in groups], *[a.alias(n) for a, n in zip(amounts, names)]))
+
+    both = F.array_compact(F.array(
+        part("_o", o, zero, F.when(alone_o, o).otherwise(zero), zero, F.when(alone_o, zero).otherwise(o)),
+        part("_c", zero, c, zero, F.when(alone_c, -c).otherwise(zero), F.when(alone_c, zero).otherwise(-c))))
+    sums = [F.sum(n).cast("decimal(28,2)").alias(n) for n in (f"origin_{label}", f"copy_{label}", "missing", "removed", "restated")]
+    return (joined.select(*keys, F.explode(both).alias("p")).select(*keys, "p.*").groupBy(*by).agg(*sums)
+            .withColumn("difference", (F.col(f"origin_{label}") - F.col(f"copy_{label}")).cast("decimal(28,2)")))
+
+
 def key_text(keys: Sequence[str]) -> Column:
     """Key parts joined with '|': dates as YYYY-MM-DD, null as empty text."""
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])

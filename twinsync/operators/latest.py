@@ -34,17 +34,18 @@ def upsert_last_written(store: KeyspaceStore, incoming: DataFrame, target: Table
 
 
 def newest_cell(left: Column, right: Column) -> Column:
-    """The cell written later of two ``struct<value, write_time, ttl>``; a null cell was never written.
+    """The cell written later of two ``struct<value, write_time, ttl>``.
 
-    Of cells written at the same microsecond, one that expires wins over one
-    that does not, then the longer time to live, then the greater value: the
-    rule by which a wide-column store settles such a tie.
+    Of cells written at the same microsecond the greater value wins (text by
+    its UTF-8 bytes), then the longer time to live, null being the longest. A
+    cell without a value or a write time is empty and never replaces another;
+    two empty ones give null.
     """
     def ranked(cell: Column) -> Column:
-        return F.when(cell.isNotNull(), F.struct(
-            cell["write_time"].alias("write_time"), cell["ttl"].alias("ttl"), cell["value"].alias("value")))
+        return F.when(cell["value"].isNotNull() & cell["write_time"].isNotNull(), F.struct(
+            cell["write_time"].alias("write_time"), cell["value"].alias("value"), cell["ttl"].isNull().alias("endless"), cell["ttl"].alias("ttl")))
 
-    newest = F.greatest(ranked(left), ranked(right))  # null is the least ttl
+    newest = F.greatest(ranked(left), ranked(right))
     return F.when(newest.isNotNull(), F.struct(
         newest["value"].alias("value"), newest["write_time"].alias("write_time"), newest["ttl"].alias("ttl")))
 

@@ -10,7 +10,10 @@ union, writes them somewhere new, and only then publishes them:
   rows are rebuilt. Their merged rows are staged, then written back with
   dynamic partition overwrite; every other partition is left untouched and
   is never read (the partition filter prunes the scan).
-* **Any other target**: the merged table is written as a new version folder
+* **Partitioned target, keys that may change partition**: the partitions that
+  gain, lose or change a row are found first, and only those are rebuilt. A
+  partition left without rows is dropped.
+* **Flat target**: the merged table is written as a new version folder
   and the table's location is switched to it. When the caller supplies a
   ``scope`` predicate on key columns that every incoming row meets, target
   rows outside the scope bypass the join entirely, so only the in-scope part
@@ -25,9 +28,11 @@ repeated keys abort the upsert); the check shuffles only the key columns.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_, or_
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from twinsync.sources.store import KeyspaceStore, TableRef
@@ -133,7 +138,7 @@ def upsert(store: KeyspaceStore, incoming: DataFrame, target: TableRef,
     if parts and set(parts) <= set(keys):
         _upsert_partitions(store, current, incoming, target, keys, parts, scope)
     elif parts:
-        _rewrite_partitioned(store, current, incoming, target, keys, scope)
+        _move_between_partitions(store, current, incoming, target, keys, parts)
     else:
         merged = merged_rows(current, incoming, keys, scope)
         location = store.new_location(target)
@@ -162,8 +167,39 @@ def _upsert_partitions(store, current, incoming, target, keys, parts, scope) ->
          .write.insertInto(target.ident, overwrite=True))
 
 
-def _rewrite_partitioned(store, current, incoming, target, keys, scope) -> None:
-    parts = store.partition_columns(target)
-    staged = _stage(store, merged_rows(current, incoming, keys, scope), current.schema, parts)
-    with session_conf(store.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        staged.select(*current.columns).write.insertInto(target.ident, overwrite=True)
+def in_partitions(values: Sequence[Row], parts: Sequence[str]) -> Column:
+    """Whether a row lies in one of the given partitions; null is a partition of its own."""
+    same = [reduce(and_, [F.col(p).eqNullSafe(F.lit(v[p])) for p in parts]) for v in values]
+    return reduce(or_, same, F.lit(False))
+
+
+def _move_between_partitions(store, current, incoming, target, keys, parts) -> None:
+    """Upsert rows whose key may stand in another partition, or in none yet.
+
+    Partition values are as many as the table has folders, so they may be on
+    the driver. If a run stops before emptied partitions are dropped, the next
+    one finds the rows left there and drops them.
+    """
+    spark, others = store.spark, [c for c in current.columns if c not in keys]
+    location = store.staging_location("incoming")
+    incoming.write.parquet(location)
+    incoming = spark.read.schema(incoming.schema).parquet(location)
+    held = current.select(*keys, *[F.col(p).alias(f"_at_{p}") for p in parts], F.struct(*others).alias("_held"))
+    met = incoming.select(*keys, F.struct(*others).alias("_sent")).join(held, list(keys))
+    same = reduce(and_, [F.col(f"_held.{c}").eqNullSafe(F.col(f"_sent.{c}")) for c in others], F.lit(True))
+    left = met.where(~same).select(*[F.col(f"_at_{p}").alias(p) for p in parts])
+    entered = incoming.join(met.where(same).select(*keys), list(keys), "left_anti").select(*parts)
+    touched = left.union(entered).distinct().collect()
+    if not touched:
+        return
+    here = in_partitions(touched, parts)
+    staged = _stage(store, merged_rows(current.where(here), incoming, keys).where(here), current.schema, parts)
+    filled = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        staged.select(*current.columns).hint("rebalance", *parts).write.insertInto(target.ident, overwrite=True)
+    nothing = ", ".join(f"CAST(null AS {f.dataType.simpleString()})" for f in current.schema.fields if f.name not in parts)
+    for row in touched:
+        if tuple(row) not in filled:
+            spec = ", ".join(f"`{p}` = " + ("null" if row[p] is None else f"'{row[p]}'") for p in parts)
+            spark.sql(f"INSERT OVERWRITE {target.ident} PARTITION ({spec}) SELECT {nothing} WHERE false")
+            spark.sql(f"ALTER TABLE {target.ident} DROP IF EXISTS PARTITION ({spec})")

@@ -27,6 +27,7 @@ from typing import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsync.functions.cql_types import schema_ddl
+from twinsync.sources.external import UNTYPED, Extract, file_options
 
 REGISTRY_SCHEMA = (
     "keyspace string, table_name string, "
@@ -267,16 +268,18 @@ class KeyspaceStore:
 def mount_extracts(
     spark: SparkSession,
     registry_path: str,
-    extracts: Mapping[str, str],
+    extracts: Mapping[str, str | Extract],
     root: str,
     writable: Iterable[str] = (),
     partition_by: Mapping[str, Sequence[str]] | None = None,
     registry_writable: bool = False,
 ) -> KeyspaceStore:
-    """Open a store over Parquet extracts of a keyspace.
+    """Open a store over extracts of a keyspace.
 
     ``registry_path`` holds the table definitions; ``extracts`` maps a
-    qualified table name to the Parquet path of its rows. Read-only tables
+    qualified table name to the files of its rows: a Parquet path, or an
+    ``Extract`` in another format. Columns of formats without types are those
+    of the extract or else the registered ones. Read-only tables
     (and, unless ``registry_writable``, the registry) are attached in place
     as external tables: nothing is copied. Tables in ``writable`` are loaded
     into the store's own folder under ``root`` (partitioned as
@@ -300,23 +303,27 @@ def mount_extracts(
     store = KeyspaceStore(spark, reg_ident, root, prefix)
     writable = {w.lower() for w in writable}
     partition_by = {k.lower(): list(v) for k, v in (partition_by or {}).items()}
-    for name, path in extracts.items():
+    for name, files in extracts.items():
         ref = store.require(name)
+        given = files if isinstance(files, Extract) else Extract(files)
+        columns = given.schema or (store.registered_schema(ref) if given.fmt in UNTYPED else None)
         store.ensure_database(ref.keyspace)
         props = store.table_properties(ref)
         kept = store.kept_location(ref) if name.lower() in writable else None
         spark.sql(f"DROP TABLE IF EXISTS {ref.ident}")  # external: its files stay
         if name.lower() in writable and not kept:
             parts = partition_by.get(name.lower(), [])
-            writer = spark.read.parquet(path).write.option("path", store.new_location(ref))
+            writer = given.read(spark, columns).write.option("path", store.new_location(ref))
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.saveAsTable(ref.ident)
             spark.sql(f"ALTER TABLE {ref.ident} SET TBLPROPERTIES ({props})")
         else:
+            source = Extract(kept) if kept else given
+            options = ", ".join(f"'{k}' '{v}'" for k, v in file_options(source.fmt, source.options).items())
             spark.sql(
-                f"CREATE TABLE {ref.ident} USING parquet LOCATION '{kept or path}' "
-                f"TBLPROPERTIES ({props})"
+                f"CREATE TABLE {ref.ident} {f'({columns})' if columns and not kept else ''} USING {source.fmt} "
+                f"{f'OPTIONS ({options})' if options else ''} LOCATION '{source.path}' TBLPROPERTIES ({props})"
             )
             if store.partition_columns(ref):  # folders by date and the like are found only when registered
                 spark.catalog.recoverPartitions(ref.ident)
