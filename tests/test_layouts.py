@@ -6,6 +6,7 @@ import pytest
 
 from twinsync.functions.conditions import check_conditions, evaluate_slices
 from twinsync.jobs import pnl
+from twinsync.sources.workspace import fresh_workspace
 from twinsync.streaming.mirror import latest_per_key
 
 LAYOUTS = ["files", "dates"]
@@ -48,3 +49,18 @@ def test_a_bad_condition_fails_alone(spark):
 def test_the_later_arrival_wins_whatever_the_row_order(spark):
     batch = spark.createDataFrame([(1, "new", 2), (1, "old", 1)], "id int, v string, _arrival int")
     assert [tuple(r) for r in latest_per_key(batch, ["id"]).collect()] == [(1, "new")]
+
+
+def test_conditions_on_times_become_ranges(spark):
+    """Many different times: none of them passes through the driver."""
+    times = spark.range(5000).selectExpr("timestampadd(SECOND, cast(id * 60 as int), timestamp'2024-10-01 00:00:00') as as_of_date")
+    path = fresh_workspace(spark, "times")
+    times.union(spark.sql("select cast(null as timestamp)")).write.parquet(path)
+    rows, texts = spark.read.parquet(path), [">= '2024-10-02' AND as_of_date < '2024-10-03'", "= '2024-10-01'", "> '2030-01-01'", "IS NULL"]
+    checks = check_conditions(spark, texts)
+    slices = evaluate_slices(spark, rows, {t: checks[t].predicate for t in texts})
+    assert [slices.counts[t] for t in texts] == [1440, 1, 0, 0] and not any(slices.dates.values())
+    found = rows.where(slices.slice_filter(texts[:2]))
+    assert found.count() == 1441
+    assert "GreaterThanOrEqual(as_of_date" in found._jdf.queryExecution().executedPlan().toString()
+    assert rows.where(slices.slice_filter([])).count() == 0

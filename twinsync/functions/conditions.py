@@ -21,7 +21,7 @@ from typing import Iterable
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DateType
 
 # Quoted literals inside a condition, e.g. '2025-06-02' or "2025-06-02".
 QUOTED_LITERAL = r"""'[^']*'|"[^"]*\""""
@@ -125,20 +125,25 @@ class DateSlices:
 
     ``counts`` maps each condition text to the table rows in its slice,
     ``dates`` to the dates of the slice. A condition that fails on evaluation
-    matches nothing and is explained in ``errors``.
+    matches nothing and is explained in ``errors``. For a column with times the
+    slices are the ``predicates`` themselves, as no calendar bounds its values.
     """
 
     date_col: str
     counts: dict
     dates: dict
     errors: dict
+    predicates: dict | None = None
 
     def slice_filter(self, texts: Iterable[str]) -> Column:
         """Predicate selecting the rows of any of the given conditions' slices.
 
         It is an IN-list of dates, which Parquet scans push down and
-        date-partitioned tables prune on.
+        date-partitioned tables prune on. For a column with times it is any of
+        the conditions, whose comparisons are pushed down as ranges.
         """
+        if self.predicates is not None:
+            return any_of(self.predicates[t] for t in dict.fromkeys(texts) if t not in self.errors)
         hit = sorted({d for t in texts for d in self.dates[t]})
         if not hit:
             return F.lit(False)
@@ -154,7 +159,13 @@ def evaluate_slices(spark: SparkSession, df: DataFrame, predicates: dict[str, Co
     evaluated together over that small local relation, so hundreds of
     conditions cost one scan and one planning pass. Where that fails, halves
     are tried until the failing conditions stand alone.
+
+    A column with times has no such bound. Its conditions are counted together
+    in one pass over the table, and are compared as the column is typed: a day
+    given alone means its midnight.
     """
+    if not isinstance(df.schema[date_col].dataType, DateType):
+        return _evaluate_times(df, predicates, date_col)
     found = DateSlices(date_col, {n: 0 for n in predicates}, {n: [] for n in predicates}, {})
     hist = date_histogram(df, date_col)
     rows = hist.collect() if predicates else []
@@ -180,3 +191,23 @@ def evaluate_slices(spark: SparkSession, df: DataFrame, predicates: dict[str, Co
 
     evaluate(list(predicates))
     return found
+
+
+def _evaluate_times(df: DataFrame, predicates: dict[str, Column], date_col: str) -> DateSlices:
+    found = DateSlices(date_col, {n: 0 for n in predicates}, {n: [] for n in predicates}, {}, dict(predicates))
+
+    def count(names: list[str]) -> None:
+        try:
+            row = df.select(date_col).agg(*[F.count_if(predicates[n]).alias(f"c{i}") for i, n in enumerate(names)]).first()
+        except PySparkException as exc:
+            if len(names) == 1:
+                found.errors[names[0]] = f"does not evaluate: {_first_line(exc)}"
+                return
+            count(names[: len(names) // 2])
+            count(names[len(names) // 2 :])
+            return
+        found.counts.update(zip(names, row))
+
+    if predicates:
+        count(list(predicates))
+    return found
