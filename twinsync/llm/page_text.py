@@ -11,14 +11,15 @@ layout as well as over the host. Pages with equal content count once: copies of
 an article are no template.
 
 Occurrence vectors are compared by a hash that Spark sums up by host and token,
-so a host may hold any share of the pages.
+so a host may hold any share of the pages. Pages are parsed twice, for their
+tokens and for their texts, so that no text is written in between.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html import unescape
 
@@ -120,10 +121,12 @@ def host_of(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Blocks outside the furniture, how often each token occurs, and keys of the layout and the content, for every page."""
-    names = ["layout", "content", "texts", "keys", "marked", "tokens", "times"]
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int32())]
+def parsed(pages: DataFrame, row_of: Callable[[int, list[tuple[str, int, str, bool]]], tuple], schema: str, kinds: list[pa.DataType]) -> DataFrame:
+    """`row_of` for every page, from the key of its layout and its blocks outside the furniture: path, key, text, and whether in a content element.
+
+    `schema` starts with the columns page_id, url and host, which are passed on.
+    """
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,25 +135,43 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
                 rows = []
                 for html in part["html"].to_pylist():
                     found = list(blocks(html or ""))
-                    paths = {path: key(path) for path, *_ in found}
-                    layout = key(*sorted({layout_path(path) for path in paths}))
-                    kept = [(path, text, content) for path, text, furniture, content in found if not furniture]
-                    keys = [key(path, text) for path, text, _ in kept]
-                    seen = Counter([0, *keys, *(paths[path] for path, _, _ in kept)])  # every page has the token 0 once
-                    rows.append((layout, key(*map(str, keys)), [text for _, text, _ in kept], keys, [content for _, _, content in kept], list(seen), list(seen.values())))
-                yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], part["host"], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=["page_id", "url", "host", *names])
+                    layout = key(*sorted({layout_path(path) for path in {path for path, *_ in found}}))
+                    rows.append(row_of(layout, [(path, key(path, text), text, content) for path, text, furniture, content in found if not furniture]))
+                yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], part["host"], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=names)
+
+    return pages.mapInArrow(parse, schema)
+
+
+def page_tokens(pages: DataFrame) -> DataFrame:
+    """Keys of the layout and the content, and how often each token occurs, for every page."""
+
+    def row_of(layout: int, found: list[tuple[str, int, str, bool]]) -> tuple:
+        keys, paths = [k for _, k, _, _ in found], {path: key(path) for path, *_ in found}
+        seen = Counter([0, *keys, *(paths[path] for path, *_ in found)])  # every page has the token 0 once
+        return layout, key(*map(str, keys)), list(seen), list(seen.values())
+
+    schema = "page_id long, url string, host string, layout long, content long, tokens array<long>, times array<int>"
+    return parsed(pages, row_of, schema, [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())])
+
+
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """The layout of every page, and its texts with their keys and whether content elements hold them."""
+
+    def row_of(layout: int, found: list[tuple[str, int, str, bool]]) -> tuple:
+        return layout, [text for _, _, text, _ in found], [k for _, k, _, _ in found], [content for *_, content in found]
 
-    return pages.mapInArrow(parse, "page_id long, url string, host string, layout long, content long, texts array<string>, keys array<long>, marked array<boolean>, tokens array<long>, times array<int>")
+    schema = "page_id long, url string, host string, layout long, texts array<string>, keys array<long>, marked array<boolean>"
+    return parsed(pages, row_of, schema, [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.bool_())])
 
 
-def page_templates(parsed: DataFrame, least_pages: int = 3, least_share: float = 0.3, least_class: int = 2) -> DataFrame:
-    """host, layout and `template`, the keys of the fixed texts, from all `parsed` pages.
+def page_templates(tokens: DataFrame, least_pages: int = 3, least_share: float = 0.3, least_class: int = 2) -> DataFrame:
+    """host, layout and `template`, the keys of the fixed texts, from the `tokens` of all pages.
 
     A class is valid if it has `least_class` tokens on at least `least_pages`
     pages with different content, and on `least_share` of the pages of the
     layout or of the host. The share bounds a template by the size of a page.
     """
-    different = parsed.select("host", "layout", "content", F.arrays_zip("tokens", "times").alias("seen")).dropDuplicates(["host", "content"])
+    different = tokens.select("host", "layout", "content", F.arrays_zip("tokens", "times").alias("seen")).dropDuplicates(["host", "content"])
     seen = different.select("host", "layout", "content", F.explode("seen").alias("seen")).select("host", "layout", "content", "seen.*")
     by_layout = staged(seen.groupBy("host", "layout", F.col("tokens").alias("token")).agg(F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count("*").alias("pages")), "tokens")
     by_host = by_layout.groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
@@ -175,8 +196,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     mark only teasers.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of("url").alias("host"), F.coalesce(F.length("html"), F.lit(0)).alias("size"))
-    parsed = staged(parsed_pages(rows), "parsed-pages")
-    known = parsed.join(page_templates(parsed).where("size(template) > 0"), ["host", "layout"], "left")
+    # Templates are written first, so that Spark knows their size when it plans the join: texts stay in place while it is small.
+    templates = staged(page_templates(staged(page_tokens(rows), "page-tokens")).where("size(template) > 0"), "templates")
+    known = page_blocks(rows).join(templates, ["host", "layout"], "left")
     blocks_of = F.arrays_zip("texts", "keys", "marked")
     slots = known.select("page_id", "url", F.when(F.col("template").isNull(), blocks_of).otherwise(F.filter(blocks_of, lambda b: ~F.array_contains(F.col("template"), b["keys"]))).alias("slots"))
     texts = slots.select("page_id", "url", F.array_join("slots.texts", "\n").alias("all"), F.array_join(F.filter("slots", lambda b: b["marked"])["texts"], "\n").alias("marked"))
