@@ -17,7 +17,7 @@ union, writes them somewhere new, and only then publishes them:
   and the table's location is switched to it. When the caller supplies a
   ``scope`` predicate on key columns that every incoming row meets, target
   rows outside the scope bypass the join entirely, so only the in-scope part
-  of the target is shuffled.
+  of the target is shuffled. Of a target in buckets by key, nothing is.
 
 The anti-join shuffles on the full key, which is high-cardinality even when
 one book or one day holds a large share of the rows, so no task receives a
@@ -140,11 +140,10 @@ def upsert(store: KeyspaceStore, incoming: DataFrame, target: TableRef,
     elif parts:
         _move_between_partitions(store, current, incoming, target, keys, parts)
     else:
-        merged = merged_rows(current, incoming, keys, scope)
-        location = store.new_location(target)
-        merged.write.parquet(location)
-        spark.sql(f"ALTER TABLE {target.ident} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(target.ident.replace("`", ""))
+        _, buckets = store.stored_as(target)
+        if buckets:  # incoming rows go to the buckets of their keys; the target's stay where they are
+            incoming, scope = incoming.repartition(buckets, *target.key), None
+        store.write_version(target, merged_rows(current, incoming, keys, scope), buckets)
 
 
 def _stage(store: KeyspaceStore, merged: DataFrame, schema, parts: Sequence[str]) -> DataFrame:

@@ -34,9 +34,13 @@ def date_chunks(start: dt.date, end: dt.date, days: int) -> list[str]:
 
 def chunked_backfill(store: KeyspaceStore, origin: str, target: str, start: dt.date,
                      end: dt.date, chunk_days: int = 31, progress: str = "chunk_progress",
-                     date_col: str = "as_of_date") -> DataFrame:
+                     date_col: str = "as_of_date",
+                     keep_replaced: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
     """Copy ``start``..``end`` in chunks; returns the progress (one row per chunk).
 
+    Each chunk writes a flat target anew; versions that this store replaced
+    longer than ``keep_replaced`` ago are removed on the way.
+
     ``progress`` names the work table recording finished chunks; reuse the
     same store and name to resume after a stop.
     """
@@ -56,4 +60,5 @@ def chunked_backfill(store: KeyspaceStore, origin: str, target: str, start: dt.d
         ).write.insertInto(ref.ident)
         if job.status != "SUCCESS":
             raise RuntimeError(f"chunk {no} ({cond}) failed: {job.error}")
+        store.remove_replaced(keep_replaced)
     return store.spark.table(ref.ident).where(done)

@@ -18,11 +18,16 @@ Only the registry (table metadata, not rows) is ever read on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import re
 import time
 import uuid
+from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Iterable, Mapping, Sequence
+from functools import partial
+from typing import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,6 +103,10 @@ class KeyspaceStore:
         self.root = root.rstrip("/")
         self.prefix = database_prefix
         self._index: dict[tuple[str, str], TableRef] | None = None
+        self._unattached: dict[str, Callable[[], None]] = {}
+        self._made: dict[str, str] = {}
+        self._replaced: dict[str, float] = {}
+        self._reading: Counter[str] = Counter()
 
     # ------------------------------------------------------------------ registry
     def definitions(self) -> DataFrame:
@@ -169,6 +178,9 @@ class KeyspaceStore:
             )
 
     def has_storage(self, ref: TableRef) -> bool:
+        attach = self._unattached.pop(ref.ident, None)
+        if attach:
+            attach()
         return self.spark.catalog.tableExists(ref.ident.replace("`", ""))
 
     def registered_schema(self, ref: TableRef) -> str:
@@ -192,9 +204,58 @@ class KeyspaceStore:
         return [c.name for c in self.spark.catalog.listColumns(ref.ident.replace("`", ""))
                 if c.isPartition]
 
-    def new_location(self, ref: TableRef) -> str:
-        """A folder for the table's next version; later ones sort last."""
-        return f"{self.root}/{ref.keyspace.lower()}/{ref.table.lower()}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def new_location(self, ref: TableRef, buckets: int = 0) -> str:
+        """A folder for the table's next version; later ones sort last, and the name tells the number of buckets."""
+        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-b{buckets}" if buckets else "")
+        self._made[version] = f"{self.root}/{ref.keyspace.lower()}/{ref.table.lower()}/{version}"
+        return self._made[version]
+
+    def stored_as(self, ref: TableRef) -> tuple[str, int]:
+        """The version folder that a table reads now, and its number of buckets."""
+        found = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE FORMATTED {ref.ident}").collect()}
+        return found["Location"].rstrip("/").rsplit("/", 1)[-1], int(found.get("Num Buckets", 0))
+
+    def write_version(self, ref: TableRef, rows: DataFrame, buckets: int = 0) -> None:
+        """Write ``rows`` as the next version of a flat table and point the table at it."""
+        location = self.new_location(ref, buckets)
+        if buckets:  # Spark writes buckets through a table only; it is external, so its files stay
+            name = f"{ref.ident[:-1]}_next_{uuid.uuid4().hex[:8]}`"
+            rows.write.bucketBy(buckets, *ref.key).option("path", location).saveAsTable(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            rows.write.parquet(location)
+        before, _ = self.stored_as(ref)
+        self.spark.sql(f"ALTER TABLE {ref.ident} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(ref.ident.replace("`", ""))
+        if before in self._made:
+            self._replaced[before] = time.monotonic()
+
+    @contextmanager
+    def reading(self, table: str) -> Iterator[DataFrame]:
+        """The rows of a table as they are now, kept until the block ends."""
+        ref = self.require(table)
+        rows = self.read(ref)
+        version = self.stored_as(ref)[0] if self.has_storage(ref) else ""
+        self._reading[version] += 1
+        try:
+            yield rows
+        finally:
+            self._reading[version] -= 1
+
+    def remove_replaced(self, keep_for: dt.timedelta = dt.timedelta(days=1)) -> list[str]:
+        """Remove replaced versions of flat tables; returns their folders.
+
+        Only versions that this store object wrote itself are removed, once
+        they were replaced ``keep_for`` ago and no ``reading`` block holds them.
+        """
+        now, removed = time.monotonic(), []
+        for version, since in list(self._replaced.items()):
+            if now - since >= keep_for.total_seconds() and not self._reading[version]:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self._made[version])
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                del self._replaced[version]
+                removed.append(self._made.pop(version))
+        return removed
 
     def kept_location(self, ref: TableRef, complete: bool = True) -> str | None:
         """The last version that an earlier session left in the store's folder.
@@ -273,6 +334,7 @@ def mount_extracts(
     writable: Iterable[str] = (),
     partition_by: Mapping[str, Sequence[str]] | None = None,
     registry_writable: bool = False,
+    buckets: Mapping[str, int] | None = None,
 ) -> KeyspaceStore:
     """Open a store over extracts of a keyspace.
 
@@ -283,8 +345,10 @@ def mount_extracts(
     (and, unless ``registry_writable``, the registry) are attached in place
     as external tables: nothing is copied. Tables in ``writable`` are loaded
     into the store's own folder under ``root`` (partitioned as
-    ``partition_by`` says) so jobs can write them without touching the
-    extract.
+    ``partition_by`` says, or in as many buckets by key as ``buckets`` says) so
+    jobs can write them without touching the extract. Upserts into a bucketed
+    table shuffle incoming rows only. Read-only tables are attached when they
+    are first used.
 
     Opening the same ``root`` again, in this session or a later one, keeps
     what was written there: tables and registry are reattached, not reloaded.
@@ -303,28 +367,55 @@ def mount_extracts(
     store = KeyspaceStore(spark, reg_ident, root, prefix)
     writable = {w.lower() for w in writable}
     partition_by = {k.lower(): list(v) for k, v in (partition_by or {}).items()}
+    buckets = {k.lower(): n for k, n in (buckets or {}).items()}
+    if both := partition_by.keys() & buckets.keys():
+        raise ValueError(f"tables with both partitions and buckets: {', '.join(sorted(both))}")
     for name, files in extracts.items():
         ref = store.require(name)
         given = files if isinstance(files, Extract) else Extract(files)
-        columns = given.schema or (store.registered_schema(ref) if given.fmt in UNTYPED else None)
-        store.ensure_database(ref.keyspace)
-        props = store.table_properties(ref)
-        kept = store.kept_location(ref) if name.lower() in writable else None
-        spark.sql(f"DROP TABLE IF EXISTS {ref.ident}")  # external: its files stay
-        if name.lower() in writable and not kept:
-            parts = partition_by.get(name.lower(), [])
-            writer = given.read(spark, columns).write.option("path", store.new_location(ref))
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.saveAsTable(ref.ident)
-            spark.sql(f"ALTER TABLE {ref.ident} SET TBLPROPERTIES ({props})")
+        if name.lower() not in writable:
+            store._unattached[ref.ident] = partial(_attach, store, ref, given)
+        elif kept := store.kept_location(ref):
+            _attach(store, ref, Extract(kept))
         else:
-            source = Extract(kept) if kept else given
-            options = ", ".join(f"'{k}' '{v}'" for k, v in file_options(source.fmt, source.options).items())
-            spark.sql(
-                f"CREATE TABLE {ref.ident} {f'({columns})' if columns and not kept else ''} USING {source.fmt} "
-                f"{f'OPTIONS ({options})' if options else ''} LOCATION '{source.path}' TBLPROPERTIES ({props})"
-            )
-            if store.partition_columns(ref):  # folders by date and the like are found only when registered
-                spark.catalog.recoverPartitions(ref.ident)
+            _load(store, ref, given, partition_by.get(name.lower(), []), buckets.get(name.lower(), 0))
     return store
+
+
+def _columns(store: KeyspaceStore, ref: TableRef, files: Extract) -> str | None:
+    return files.schema or (store.registered_schema(ref) if files.fmt in UNTYPED else None)
+
+
+def _attach(store: KeyspaceStore, ref: TableRef, files: Extract) -> None:
+    """Make the files of a table readable in place."""
+    spark, columns = store.spark, _columns(store, ref, files)
+    store.ensure_database(ref.keyspace)
+    spark.sql(f"DROP TABLE IF EXISTS {ref.ident}")  # external: its files stay
+    options = ", ".join(f"'{k}' '{v}'" for k, v in file_options(files.fmt, files.options).items())
+    bucketed = re.search(r"/v-\d+-[0-9a-f]+-b(\d+)$", files.path.rstrip("/"))
+    clustered = ""
+    if bucketed:
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in spark.read.parquet(files.path).schema)
+        clustered = f"CLUSTERED BY ({', '.join(map(_quote, ref.key))}) INTO {bucketed[1]} BUCKETS"
+    spark.sql(
+        f"CREATE TABLE {ref.ident} {f'({columns})' if columns else ''} USING {files.fmt} "
+        f"{f'OPTIONS ({options})' if options else ''} {clustered} LOCATION '{files.path}' TBLPROPERTIES ({store.table_properties(ref)})"
+    )
+    if store.partition_columns(ref):  # folders by date and the like are found only when registered
+        spark.catalog.recoverPartitions(ref.ident)
+
+
+def _load(store: KeyspaceStore, ref: TableRef, files: Extract, parts: Sequence[str], buckets: int) -> None:
+    """Copy the files of a table into the store's folder."""
+    store.ensure_database(ref.keyspace)
+    store.spark.sql(f"DROP TABLE IF EXISTS {ref.ident}")  # external: its files stay
+    rows = files.read(store.spark, _columns(store, ref, files))
+    if buckets:
+        rows = rows.repartition(buckets, *ref.key)
+    writer = rows.write.option("path", store.new_location(ref, buckets))
+    if parts:
+        writer = writer.partitionBy(*parts)
+    if buckets:
+        writer = writer.bucketBy(buckets, *ref.key)
+    writer.saveAsTable(ref.ident)
+    store.spark.sql(f"ALTER TABLE {ref.ident} SET TBLPROPERTIES ({store.table_properties(ref)})")
