@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.errors import (
+    AnalysisException, ArithmeticException, DateTimeException, IllegalArgumentException,
+    NumberFormatException, SparkRuntimeException)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ from twinsync.operators.counts import compare_grouped_counts
 from twinsync.operators.diff import rows_equal
 from twinsync.sources.store import KeyspaceStore
 
+#: What Spark raises for a predicate that doesn't fit a table or its values. Lost executors and files raise others.
+BAD_PREDICATE = (AnalysisException, ArithmeticException, DateTimeException, IllegalArgumentException,
+                 NumberFormatException, SparkRuntimeException)
+
 
 def grouped_count_reconcile(origin: DataFrame, copy: DataFrame, by: Sequence[str],
                             only_differences: bool = False) -> DataFrame:
@@ -111,7 +118,7 @@ def count_requests(store: KeyspaceStore, requests: DataFrame) -> DataFrame:
                 pred = F.lit(True) if r["predicate"] is None else F.expr(r["predicate"])
                 df.select(pred).schema
                 exprs[r["request_id"]] = pred
-            except Exception:
+            except BAD_PREDICATE:
                 counts[(r["request_id"], name)] = None
         if not exprs:
             continue
@@ -120,11 +127,11 @@ def count_requests(store: KeyspaceStore, requests: DataFrame) -> DataFrame:
             row = df.agg(*[F.count_if(exprs[i]).alias(f"c{n}") for n, i in enumerate(ids)]).collect()[0]
             for n, i in enumerate(ids):
                 counts[(i, name)] = int(row[f"c{n}"])
-        except Exception:
+        except BAD_PREDICATE:
             for i in ids:
                 try:
                     counts[(i, name)] = int(df.agg(F.count_if(exprs[i])).collect()[0][0])
-                except Exception:
+                except BAD_PREDICATE:
                     counts[(i, name)] = None
     rows = []
     for r in reqs:
