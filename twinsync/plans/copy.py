@@ -116,7 +116,7 @@ def _attempt(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str,
             groups.setdefault((origin.name, target.name), (origin, target, []))[2].append(job)
     for origin, target, group in groups.values():
         try:
-            matched, errors = _copy_group(store, origin, target, group, checks, date_col)
+            matched, errors = _copy_group(store, origin, target, group, date_col)
         except Exception as exc:
             for job in group:
                 _fail(job, f"{type(exc).__name__}: {str(exc).strip().splitlines()[0][:300] if str(exc).strip() else ''}")
@@ -131,18 +131,18 @@ def _attempt(store: KeyspaceStore, jobs: Sequence[CopyJob], date_col: str,
 
 
 def _copy_group(store: KeyspaceStore, origin: TableRef, target: TableRef,
-                jobs: Sequence[CopyJob], checks, date_col: str) -> tuple[dict[str, int], dict[str, str]]:
-    preds = {j.condition: checks[j.condition].predicate for j in jobs}
+                jobs: Sequence[CopyJob], date_col: str) -> tuple[dict[str, int], dict[str, str]]:
+    conditions = list(dict.fromkeys(j.condition for j in jobs))
     if not store.has_storage(origin):
-        return {c: 0 for c in preds}, {}
+        return {c: 0 for c in conditions}, {}
     source = store.read(origin)
-    slices = evaluate_slices(store.spark, source, preds, date_col)
+    slices = evaluate_slices(store.spark, source, conditions, date_col)
     if sum(slices.counts.values()) == 0:
         return slices.counts, slices.errors
     if not store.has_storage(target):
         store.create_storage(target, like=origin)
     keys = list(target.key)
-    slice_pred = slices.slice_filter(preds)
+    slice_pred = slices.slice_filter(conditions)
     scope = slice_pred if date_col in keys else None
     upsert(store, source.where(slice_pred), target, keys=keys, scope=scope)
     return slices.counts, slices.errors

@@ -113,7 +113,7 @@ def uncovered_dates(spark: SparkSession, log: DataFrame, origin: DataFrame, targ
                 .where((F.col("status") == "SUCCESS") & (F.lower("target") == target.lower()))
                 .select("condition").distinct().collect())
     checks = check_conditions(spark, [r[0] for r in covering], date_col)
-    valid = {t: c.predicate for t, c in checks.items() if c.valid}
+    valid = [t for t, c in checks.items() if c.valid]
     covered = evaluate_slices(spark, origin, valid, date_col).slice_filter(valid)
     return (date_histogram(origin, date_col)
             .where(~F.coalesce(covered, F.lit(False)))
