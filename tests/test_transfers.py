@@ -16,6 +16,7 @@ from twinsync.jobs import pnl_sql, transfers, transfers_sql
 from twinsync.operators.clone import clone_table
 from twinsync.operators.digests import compare_by_digests, differing_ranges
 from twinsync.operators.latest import merge_cells, upsert_last_written
+from twinsync.plans import migration
 from twinsync.plans.keyspace import clone_keyspace
 from twinsync.plans.migration import migrate_folder
 from twinsync.plans.repair import repair_copy
@@ -130,6 +131,15 @@ def test_a_folder_of_manifests_is_migrated(store, tmp_path):
         migrate_folder(store, str(tmp_path / "missing"), "shop")
 
 
+def test_manifest_files_are_opened_once(store, tmp_path, monkeypatch):
+    # A manifest made up for the test.
+    (tmp_path / "1.json").write_text(json.dumps([{"table_name": "orders_copy", "as_of_date_conditions": ["= '2024-10-01'"]}]))
+    read, run = [], migration.run_all_manifests
+    monkeypatch.setattr(migration, "run_all_manifests", lambda store, manifests, *args: read.extend(manifests.inputFiles()) or run(store, manifests, *args))
+    migrate_folder(store, str(tmp_path), "shop")
+    assert read and not [f for f in read if f.endswith(".json")]
+
+
 def test_digests_open_only_what_differs(spark):
     """Nulls that change places, in a row or in a list, are differences too."""
     schema = "day int, id int, a int, b int, l array<int>"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsync.functions.conditions import check_conditions, evaluate_slices
+from twinsync.functions.conditions import evaluate_slices
 from twinsync.plans.manifests import ALL_REPORT_SCHEMA, clone_targets, run_all_manifests
 from twinsync.sources.store import KeyspaceStore, matching_paths
 
@@ -29,12 +29,12 @@ def manifest_files(store: KeyspaceStore, folder: str, keyspace: str) -> DataFram
 
 def rows_in_slices(store: KeyspaceStore, table: str, conditions: list[str], date_col: str) -> int:
     """Rows of a table that meet any of the valid conditions, each row once."""
+    if not conditions or not store.has_storage(store.require(table)):
+        return 0
     rows = store.read(table)
-    if not conditions or date_col not in rows.columns:
+    if date_col not in rows.columns:
         return 0
-    predicates = {t: c.predicate for t, c in check_conditions(store.spark, conditions, date_col).items()}
-    slices = evaluate_slices(store.spark, rows, predicates, date_col)
-    return rows.where(slices.slice_filter(predicates)).count()
+    return rows.where(evaluate_slices(store.spark, rows, conditions, date_col).slice_filter(conditions)).count()
 
 
 def migrate_folder(store: KeyspaceStore, folder: str, keyspace: str, date_col: str = "as_of_date") -> DataFrame:
@@ -46,7 +46,9 @@ def migrate_folder(store: KeyspaceStore, folder: str, keyspace: str, date_col: s
     how many there were and failed, and the rows of origin and target in its
     valid slices. A target without an origin has no counts.
     """
-    manifests = manifest_files(store, folder, keyspace)
+    files, location = manifest_files(store, folder, keyspace), store.staging_location("manifests")
+    files.write.parquet(location)  # many small files are opened once
+    manifests = store.spark.read.schema(files.schema).parquet(location)
     created = {f"{r['keyspace']}.{r['target']}".lower()
                for r in clone_targets(store, manifests).where("outcome = 'CREATED'").collect()}
     report = run_all_manifests(store, manifests, date_col)
