@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.test_operators import orders as orders_fixture
 from tests.test_operators import store as store_fixture
 from twinsync.functions import conditions
 from twinsync.functions.conditions import check_conditions, evaluate_slices
+from twinsync.jobs.pnl import daily_counts_compare, verify_planned_slices
 from twinsync.operators.slices import slice_as_of
 from twinsync.plans.manifests import validate_conditions
 
@@ -60,3 +62,17 @@ def test_shared_wordings_mean_what_each_condition_means(spark, orders):
                                   ">>= '2024-10-01'", "", "= _condition_literals[0]", "= r\"2024-10-01'", "+ 1"])
 def test_conditions_without_a_meaning_are_not_valid(spark, text):
     assert not check_conditions(spark, [text, "= '2024-10-01'"])[text].valid
+
+
+def test_planned_slices_are_compared_in_few_plans(spark, sf_small, tmp_path, parsed):
+    for name in os.listdir(sf_small):
+        if name != "copy_manifests.parquet":
+            os.symlink(os.path.join(sf_small, name), tmp_path / name)
+    days = [(dt.date(2024, 1, 2) + dt.timedelta(days=i)).isoformat() for i in range(400)]
+    # A manifest made up for the test.
+    body = json.dumps([{"table_name": "trade_pnl_copy", "as_of_date_conditions": [f"= '{d}'" for d in days]}])
+    spark.createDataFrame([(1, "pnl_ops", body)], "manifest_id bigint, keyspace string, body string").write.parquet(str(tmp_path / "copy_manifests.parquet"))
+    found = {r["condition"]: (r["origin_count"], r["copy_count"]) for r in verify_planned_slices(spark, str(tmp_path)).collect()}
+    by_day = {f"= '{r['as_of_date']}'": (r["origin_count"], r["copy_count"]) for r in daily_counts_compare(spark, sf_small).collect()}
+    assert found == {f"= '{d}'": by_day.get(f"= '{d}'", (0, 0)) for d in days}
+    assert len(parsed) < 20
