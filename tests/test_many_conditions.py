@@ -6,13 +6,14 @@ import os
 
 import pytest
 
+from tests.test_operators import ids
 from tests.test_operators import orders as orders_fixture
 from tests.test_operators import store as store_fixture
 from twinsync.functions import conditions
 from twinsync.functions.conditions import check_conditions, evaluate_slices
 from twinsync.jobs.pnl import daily_counts_compare, verify_planned_slices
 from twinsync.operators.slices import slice_as_of
-from twinsync.plans.manifests import validate_conditions
+from twinsync.plans.manifests import run_all_manifests, validate_conditions
 
 orders = orders_fixture
 store = store_fixture
@@ -76,3 +77,9 @@ def test_planned_slices_are_compared_in_few_plans(spark, sf_small, tmp_path, par
     by_day = {f"= '{r['as_of_date']}'": (r["origin_count"], r["copy_count"]) for r in daily_counts_compare(spark, sf_small).collect()}
     assert found == {f"= '{d}'": by_day.get(f"= '{d}'", (0, 0)) for d in days}
     assert len(parsed) < 20
+
+
+def test_all_manifests_are_run_in_few_plans(store, manifests, parsed):
+    run_all_manifests(store, manifests).collect()
+    assert ids(store.read("shop.orders_copy")) == [1, 2, 3, 4, 5, 7, 99]
+    assert len(parsed) < 20
