@@ -83,3 +83,9 @@ def test_all_manifests_are_run_in_few_plans(store, manifests, parsed):
     run_all_manifests(store, manifests).collect()
     assert ids(store.read("shop.orders_copy")) == [1, 2, 3, 4, 5, 7, 99]
     assert len(parsed) < 20
+
+
+def test_each_job_of_many_reports_its_own_rows(store, orders, manifests, parsed):
+    report = run_all_manifests(store, manifests).collect()
+    assert {r["condition"]: (r["status"], r["rows_matched"]) for r in report} == {c: ("SUCCESS", n) for c, n in expected(orders).items()}
+    assert len(parsed) < 20
