@@ -13,7 +13,7 @@ from twinsync.functions import conditions
 from twinsync.functions.conditions import check_conditions, evaluate_slices
 from twinsync.jobs.pnl import daily_counts_compare, verify_planned_slices
 from twinsync.operators.slices import slice_as_of
-from twinsync.plans.manifests import run_all_manifests, validate_conditions
+from twinsync.plans.manifests import outcome_summary, run_all_manifests, validate_conditions
 
 orders = orders_fixture
 store = store_fixture
@@ -89,3 +89,10 @@ def test_each_job_of_many_reports_its_own_rows(store, orders, manifests, parsed)
     report = run_all_manifests(store, manifests).collect()
     assert {r["condition"]: (r["status"], r["rows_matched"]) for r in report} == {c: ("SUCCESS", n) for c, n in expected(orders).items()}
     assert len(parsed) < 20
+
+
+def test_outcomes_of_many_manifests_are_summed_up(store, orders, manifests, parsed):
+    summary = outcome_summary(manifests, run_all_manifests(store, manifests)).collect()
+    counts = expected(orders)
+    assert {tuple(r) for r in summary} == {(i, True, 1, 0, 0, counts[c]) for i, c in enumerate(MANY)}
+    assert len(parsed) < 20
