@@ -14,6 +14,7 @@ from twinsync.functions.conditions import check_conditions, evaluate_slices
 from twinsync.jobs.pnl import daily_counts_compare, verify_planned_slices
 from twinsync.operators.slices import slice_as_of
 from twinsync.plans.manifests import outcome_summary, run_all_manifests, validate_conditions
+from twinsync.streaming.manifests import manifest_runner
 
 orders = orders_fixture
 store = store_fixture
@@ -96,3 +97,12 @@ def test_outcomes_of_many_manifests_are_summed_up(store, orders, manifests, pars
     counts = expected(orders)
     assert {tuple(r) for r in summary} == {(i, True, 1, 0, 0, counts[c]) for i, c in enumerate(MANY)}
     assert len(parsed) < 20
+
+
+def test_streamed_manifests_are_run_in_few_plans(spark, store, manifests, parsed):
+    source = f"{store.root}/submitted"
+    manifests.coalesce(1).write.parquet(source)
+    report, done, _ = manifest_runner(store, spark.readStream.schema(manifests.schema).parquet(source), f"{store.root}/_checkpoints/many")
+    assert spark.table(report).where("status = 'SUCCESS'").count() == spark.table(done).count() == len(MANY)
+    assert ids(store.read("shop.orders_copy")) == [1, 2, 3, 4, 5, 7, 99]
+    assert len(parsed) < 20
