@@ -12,12 +12,15 @@ import re
 import struct
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: Words and characters of words that a worker keeps before it starts anew.
 CACHED_WORDS = 1_000_000
 CACHED_CHARACTERS = 32_000_000
+#: Words that a worker keeps between tasks: those it met first, among which are the frequent ones.
+KEPT_WORDS = 50_000
 #: Runs of white space that a tokenizer may take as one token across a word's start.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
 #: Words that every supported tokenizer splits into the letters and the marks.
@@ -82,14 +85,22 @@ class WordCachedEncoder:
     def _word(self, word: str) -> bytes:
         """The ids of a word with the space before it."""
         simple = self._spelling and SIMPLE_WORD.fullmatch(word)
-        return self._simple(simple, *self._spelling) if simple else self._whole(f" {word}")
+        if not simple:
+            return self._whole(f" {word}")
+        letters, marks = simple.groups()
+        if marks in self._marks:  # the same letters often stand without marks, or with others
+            return self._words[letters] + self._marks[marks]
+        return self._simple(simple, *self._spelling)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def forget(self) -> None:
-        """Free the memory of the words that are known."""
+        """Free the memory of the words that are known, but for the first ones."""
+        kept = list(islice(self._words.items(), KEPT_WORDS))
         self._words = KnownWords(self._word)
+        self._words.update((word, ids) for word, ids in kept if len(word) <= 100)
+        self._words.characters = sum(map(len, self._words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed uint32; a null text has none."""
