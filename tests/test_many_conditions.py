@@ -66,6 +66,14 @@ def test_conditions_without_a_meaning_are_not_valid(spark, text):
     assert not check_conditions(spark, [text, "= '2024-10-01'"])[text].valid
 
 
+@pytest.mark.parametrize("bad", [">>= '{}'", "= '{}' AND no_such_column = '{}'", "BETWEN '{}' AND '{}'"])
+def test_many_conditions_of_a_wording_without_a_meaning_are_parsed_few_times(spark, parsed, bad):
+    texts = [bad.format(day, day) for day in DAYS]
+    checks = check_conditions(spark, [*texts, "= DATE '2024-02-30'", "= DATE '2024-02-29'"])
+    assert [t for t, c in checks.items() if c.valid] == ["= DATE '2024-02-29'"]
+    assert len(parsed) < 20
+
+
 def test_planned_slices_are_compared_in_few_plans(spark, sf_small, tmp_path, parsed):
     for name in os.listdir(sf_small):
         if name != "copy_manifests.parquet":
