@@ -160,6 +160,26 @@ def test_rows_move_to_their_new_day(spark, store, orders):
     assert "as_of_date=2024-09-29" not in {r[0] for r in spark.sql(f"SHOW PARTITIONS {table.ident}").collect()}
 
 
+def test_changed_days_are_rebuilt_without_a_second_copy(spark, store, orders):
+    table = store.work_table("day_in_key", "order_id bigint, status string, as_of_date date", ["as_of_date", "order_id"], partition_by=["as_of_date"])
+    rows = orders.select("order_id", "status", "as_of_date")
+    rows.write.insertInto(table.ident)
+    path = spark.table(table.ident).inputFiles()[0].split("/as_of_date")[0].removeprefix("file://")
+    before, held = days_of(path), {tuple(r) for r in rows.collect()}
+    changed = spark.createDataFrame([(3, "again", dt.date(2024, 10, 1)), (8, "new", dt.date(2024, 11, 5))], rows.schema)
+    unreadable = F.when(F.col("order_id") == 8, F.raise_error(F.lit("unreadable")).cast("string")).otherwise("lost")
+    with pytest.raises(PySparkException):
+        upsert(store, changed.withColumn("status", unreadable), table)
+    assert days_of(path) == before
+    upsert(store, changed.limit(0), table)
+    assert days_of(path) == before
+    upsert(store, changed, table)
+    assert {tuple(r) for r in spark.table(table.ident).collect()} == {r for r in held if r[::2] != (3, dt.date(2024, 10, 1))} | {tuple(r) for r in changed.collect()}
+    after = days_of(path)
+    assert {d for d in after if after[d] != before.get(d)} == {"as_of_date=2024-10-01", "as_of_date=2024-11-05"}
+    assert not os.path.exists(f"{store.root}/_staging")
+
+
 def test_restore_takes_the_last_row_before_the_moment(spark, store, orders):
     root, moment = fresh_workspace(spark, "backups"), dt.date(2024, 10, 1)
     later = [(1, "new", None, dt.date(2024, 9, 30)), (1, "newer", None, dt.date(2024, 10, 2)), (2, "tied", None, dt.date(2024, 9, 30)), (4, "unknown", None, None)]
