@@ -2,10 +2,12 @@
 
 import datetime as dt
 import decimal
+import gzip
 import json
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.rowsets import as_multiset, duck_rows
@@ -97,6 +99,19 @@ def test_text_files_lose_nothing(spark, store):
     assert as_multiset(loaded.collect()) == as_multiset(ODD_ROWS + ODD_ROWS[:3])
 
 
+def test_headers_are_found_without_reading_the_rows(spark, store, tmp_path, monkeypatch):
+    folder = tmp_path / "a b%20é"
+    folder.mkdir()
+    (folder / "1 .csv").write_bytes("n\tñ\r\n1\tx\r\n".encode())
+    (folder / "2.csv").write_bytes("\ufeffñ\tmore\tn\ny\t\\E\t2\nz\t\\N\t\\N\n".encode())
+    (folder / "3.csv.gz").write_bytes(gzip.compress("ñ\tn\n\\E\t3\n".encode()))
+    (folder / "4.csv").write_bytes(b"")
+    (folder / "5.csv").write_bytes("n\tñ\n".encode())
+    monkeypatch.delattr(DataFrameReader, "text")
+    loaded = load_text(store, str(tmp_path / "*"), spark.createDataFrame([], "n int, `ñ` string").schema, "headed", ["n"])
+    assert as_multiset(loaded.collect()) == as_multiset([(1, "x"), (2, "y"), (None, "z"), (3, "")])
+
+
 def test_unreadable_text_files_leave_no_table(spark, store):
     rows = spark.createDataFrame([("1", "x")], "n string, t string")
     write_text(rows, f"{store.root}/short")

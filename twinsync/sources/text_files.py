reload_from_text_export: find headers without reading all text

Symptom: reload_from_text_export read the exported text twice, and loading it took more than half of the query's CPU time.
Evidence: One whole pass over the text only found each file's header line. The load then searched the header for every column of every row.
Fix: Only the first line of each file is opened, and the places of the columns are worked out once per file. The driver opens the files, 16 at a time, so this part grows with their number.
Effect: at 1 GB of input CPU 821 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.78 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 369 -> 34 MB; at 6 GB of input CPU 3294 -> 2826 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.26 -> 16.71 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 369 -> 34 MB; with hot keys, at 1 GB of input CPU 778 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 2.78 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 369 -> 34 MB.

@@ -9,10 +9,11 @@ JSON. No field is ever empty, so a short line is noticed.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, TimestampType
 
@@ -65,35 +66,49 @@ def write_text(rows: DataFrame, path: str) -> None:
      .write.options(**FORMAT).csv(path))
 
 
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file, decompressed as Spark would; the rest is not read."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    start = jvm.org.apache.hadoop.mapred.FileSplit(path, 0, 1, spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0))
+    reader = jvm.org.apache.hadoop.mapred.LineRecordReader(spark._jsc.hadoopConfiguration(), start)
+    try:
+        line = reader.createValue()
+        return line.toString() if reader.next(reader.createKey(), line) else None
+    finally:
+        reader.close()
+
+
+def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The column names in the header of each text file that isn't empty."""
+    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path").collect()  # reads no content
+    files = [row["file_path"] for row in listed]
+    with ThreadPoolExecutor(16) as pool:
+        lines = pool.map(partial(first_line, spark), files)
+        return {file: line.split("\t") for file, line in zip(files, lines) if line is not None}
+
+
 def load_text(store: KeyspaceStore, path: str, schema: StructType, table: str, keys: Sequence[str]) -> DataFrame:
     """Load the text files in ``path`` into the new table ``table`` with the columns of ``schema``.
 
     Each file's own header says where its columns are; other columns are
     ignored. A file that lacks a column, or a value that can't be read, fails
-    the load and leaves no table. The headers, one row per file, are found in
-    one pass. Returns the table read back.
+    the load and leaves no table. Returns the table read back.
     """
-    spark = store.spark
-    location = store.staging_location(f"{table}-headers")
-    (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
-                                  F.col("_metadata.file_block_start").alias("start"),
-                                  F.monotonically_increasing_id().alias("line"))
-     .where("start = 0").groupBy("file").agg(F.split(F.min_by("value", "line"), "\t").alias("names"))
-     .write.parquet(location))
-    headers = spark.read.parquet(location)
-    wanted = F.array(*[F.lit(f.name) for f in schema.fields])
-    lacking = headers.select("file", F.array_except(wanted, "names").alias("names")).where("size(names) > 0").first()
-    if lacking:
-        raise MissingColumn(f"{lacking['file']} lacks {', '.join(lacking['names'])}")
-    width = headers.agg(F.max(F.size("names"))).first()[0] or len(schema.fields)
+    spark, headers = store.spark, file_headers(store.spark, path)
+    for file, names in headers.items():
+        if lacking := [f.name for f in schema.fields if f.name not in names]:
+            raise MissingColumn(f"{file} lacks {', '.join(lacking)}")
+    width = max(map(len, headers.values()), default=len(schema.fields))
+    places = spark.createDataFrame([(file, [names.index(f.name) for f in schema.fields]) for file, names in headers.items()],
+                                   "file string, places array<int>")
     fields = [f"field_{i}" for i in range(width)]
     lines = (spark.read.options(**FORMAT).schema(", ".join(f"{f} string" for f in fields)).csv(path)
              .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")))
     # Spark's own file listing already holds a row per file on the driver.
-    named = lines.join(F.broadcast(headers), "file")
+    placed = lines.join(F.broadcast(places), "file")
     loaded = store.staging_location(table)
-    named.select(*[
-        from_text(F.get("fields", F.array_position("names", F.lit(f.name)).cast("int") - 1), f.dataType, f.name).alias(f.name)
-        for f in schema.fields]).write.parquet(loaded)
+    placed.select(*[from_text(F.get("fields", F.get("places", F.lit(i))), f.dataType, f.name).alias(f.name)
+                    for i, f in enumerate(schema.fields)]).write.parquet(loaded)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     return spark.table(store.work_table(table, columns, keys, location=loaded).ident)
