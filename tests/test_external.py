@@ -193,3 +193,15 @@ def test_restore_takes_the_last_row_before_the_moment(spark, store, orders):
     assert {r["order_id"]: r["status"] for r in found.collect()} == {1: "new", 2: "tied", 3: "closed", 4: "active", 6: "active"}
     with pytest.raises(TableExists):
         restore_to_time(store, "shop.orders", "shop.restored", backups, orders.schema, moment, "as_of_date")
+    assert not os.path.exists(f"{store.root}/_staging")  # rows are written once, where the table keeps them
+    assert store.kept_location(store.require("shop.restored")).endswith(store.stored_as(store.require("shop.restored"))[0])
+
+
+def test_a_table_by_day_is_restored_by_day(spark, store, orders):
+    root = fresh_workspace(spark, "by-day")
+    orders.write.partitionBy("as_of_date").parquet(f"{root}/orders")
+    by_day = mount_extracts(spark, f"{store.root}/../in/registry", {"shop.orders": f"{root}/orders"}, f"{root}/store", registry_writable=True)
+    found = restore_to_time(by_day, "shop.orders", "shop.restored", [Extract(f"{root}/orders")], orders.schema, dt.date(2024, 10, 1), "as_of_date")
+    assert {r["order_id"]: r["as_of_date"] for r in found.collect()} == {
+        1: dt.date(2024, 9, 29), 2: dt.date(2024, 9, 30), 3: dt.date(2024, 10, 1), 4: dt.date(2024, 10, 1), 6: None}
+    assert by_day.partition_columns(by_day.require("shop.restored")) == ["as_of_date"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 from typing import Sequence
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from twinsync.operators.clone import clone_table
 from twinsync.operators.latest import last_written
 from twinsync.sources.external import Extract
-from twinsync.sources.store import KeyspaceStore, TableExists
+from twinsync.sources.store import KeyspaceStore, TableExists, split_name
 
 
 def restore_to_time(store: KeyspaceStore, like: str, target: str, backups: Sequence[Extract], schema: StructType,
@@ -30,14 +31,18 @@ def restore_to_time(store: KeyspaceStore, like: str, target: str, backups: Seque
     """
     if store.exists(target):
         raise TableExists(f"table {target!r} already exists")
-    keys = store.require(like).key
+    spark, origin, (keyspace, table) = store.spark, store.require(like), split_name(target)
+    columns, parts = store.read(origin).schema, store.partition_columns(origin)
     rows = reduce(DataFrame.unionAll, [
-        backup.read(store.spark, schema).withColumn("_backup", F.lit(n)) for n, backup in enumerate(backups)])
+        backup.read(spark, schema).withColumn("_backup", F.lit(n)) for n, backup in enumerate(backups)])
     known = rows.where(F.col(written).isNull() | (F.col(written) <= F.lit(moment)))
-    location = store.staging_location("restored")
-    last_written(known, keys, [written, "_backup"]).drop("_backup").write.parquet(location)
+    restored = last_written(known, origin.key, [written, "_backup"]).select(*columns.names).to(columns)
+    location = store.new_location(replace(origin, keyspace=keyspace, table=table))
+    restored.write.partitionBy(*parts).parquet(location)
     clone_table(store, like, target)
     ref = store.require(target)
-    names = store.spark.table(ref.ident).columns
-    store.spark.read.schema(schema).parquet(location).select(*names).write.insertInto(ref.ident)
+    spark.sql(f"ALTER TABLE {ref.ident} SET LOCATION '{location}'")
+    if parts:
+        spark.catalog.recoverPartitions(ref.ident)
+    spark.catalog.refreshTable(ref.ident.replace("`", ""))
     return store.read(ref)
